@@ -25,9 +25,12 @@ DEFAULT_HASH_BITS = 12
 def _value_bucket(order: str, by: list[str], n_buckets: int, df: DataFrame) -> DataFrame:
     """Add ``_bucket``: an order-preserving bucket of ``order`` within ``by``,
     from equal-width ranges between the group's minimum and maximum."""
-    bounds = df.groupBy(*by).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+    # Computed in doubles: the key may be a 64-bit hash whose range overflows
+    # a long; rounding keeps the bucket monotone in the key.
+    v = F.col(order).cast("double")
+    bounds = df.groupBy(*by).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
     span = F.col("_hi") - F.col("_lo")
-    raw = F.floor((F.col(order) - F.col("_lo")) / span * F.lit(float(n_buckets)))
+    raw = F.floor((v - F.col("_lo")) / span * F.lit(float(n_buckets)))
     bucket = F.when(span > 0, F.least(raw, F.lit(n_buckets - 1))).otherwise(F.lit(0)).cast("int")
     return df.join(bounds, by, "inner").withColumn("_bucket", bucket).drop("_lo", "_hi")
 
