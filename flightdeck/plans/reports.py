@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightdeck.operators import approx as A
 from flightdeck.operators import reports as R
 from flightdeck.plans.sql_common import (
     SQL_FLIGHTS_CTE,
@@ -342,3 +343,11 @@ FROM (
   FROM flights WHERE month IS NOT NULL GROUP BY month
 )
 """
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_delay_quantiles(read_raw_flights(spark, data_dir))
+
+
+def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_routes(read_raw_flights(spark, data_dir))
