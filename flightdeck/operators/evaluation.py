@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck.functions import round_half_even
-from flightdeck.operators.ranking import running_totals
+from flightdeck.operators.ranking import DEFAULT_VALUE_BUCKETS, running_totals
 
 
 def _div(num, den):
@@ -39,11 +39,11 @@ def class_totals(scored: DataFrame, by: str = "model") -> DataFrame:
     )
 
 
-def threshold_table(scored: DataFrame, by: str = "model") -> DataFrame:
+def threshold_table(scored: DataFrame, by: str = "model", n_buckets: int = DEFAULT_VALUE_BUCKETS) -> DataFrame:
     """Per model and distinct score t: ``tp`` and ``fp`` of predicting 1 for
     ``score >= t``, with the model's ``P`` and ``N``."""
     counts = score_counts(scored, by)
-    cum = running_totals(counts, [by], "score", ["pos", "neg"], descending=True)
+    cum = running_totals(counts, [by], "score", ["pos", "neg"], descending=True, n_buckets=n_buckets)
     return cum.join(class_totals(scored, by).drop("n_rows"), by, "inner").select(
         by, "score", "pos", "neg", F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"), "P", "N"
     )
@@ -137,10 +137,10 @@ def roc_curve(scored: DataFrame, by: str = "model") -> DataFrame:
     return origin.unionByName(points)
 
 
-def roc_auc(scored: DataFrame, by: str = "model") -> DataFrame:
+def roc_auc(scored: DataFrame, by: str = "model", n_buckets: int = DEFAULT_VALUE_BUCKETS) -> DataFrame:
     """Exact area under the ROC curve: the share of (positive, negative) pairs
     where the positive scores higher, ties counting one half."""
-    t = threshold_table(scored, by)
+    t = threshold_table(scored, by, n_buckets)
     # Negatives strictly below t are N - fp(t); ties add half their negatives.
     part = F.col("pos") * ((F.col("N") - F.col("fp")).cast("double") + F.col("neg") / 2.0)
     per = t.groupBy(by).agg(F.sum(part).alias("_area"), F.first("P").alias("n_pos"), F.first("N").alias("n_neg"))

@@ -16,6 +16,7 @@ from flightdeck.functions import (
     cyclical_sin,
     day_of_week,
     dep_hour_from_hhmm,
+    dep_hour_from_text,
     dep_period,
     is_early_morning,
     is_peak_month,
@@ -198,6 +199,8 @@ def engineer_features(rows: DataFrame, keep: list[str] | None = None) -> DataFra
     features, the interaction keys and the label.  ``keep`` carries extra
     input columns (such as a row key or split) through."""
     state = F.coalesce(F.col("origin_state"), F.lit("UNKNOWN"))
+    if "dep_hour" not in rows.columns:
+        rows = rows.withColumn("dep_hour", dep_hour_from_text("crs_dep_time"))
     base = rows.select(
         "*",
         *calendar_columns(),

@@ -16,6 +16,7 @@ from flightdeck.operators import airports as A
 from flightdeck.operators import quality as Q
 from flightdeck.operators import warehouse as W
 from flightdeck.operators.cleaning import clean_flights, split_readable
+from flightdeck.operators.revisions import current_legs, merge_revisions
 from flightdeck.plans.sql_common import (
     SQL_FLIGHTS_CTE,
     SQL_US_LOOKUP_CTE,
@@ -23,7 +24,7 @@ from flightdeck.plans.sql_common import (
     sql_hhmm_valid,
 )
 from flightdeck.session import scratch_path
-from flightdeck.sources import read_airport_lookup, read_raw_flights, read_table
+from flightdeck.sources import align_layouts, read_airport_lookup, read_raw_flights, read_table
 from flightdeck.sources.warehouse import open_warehouse, write_warehouse
 
 log = logging.getLogger(__name__)
@@ -125,6 +126,19 @@ def load_flight_warehouse(spark: SparkSession, data_dir: str, output: str | None
     return Q.table_counts({name: stored[name] for name in ("airline", "airport", "flight", "delay", "cancellation")})
 
 
+def upsert_flight_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge both export tables, one delivery set after the other, into a
+    current-state leg table written under ``output`` and return it."""
+    base = output or scratch_path(spark, "current_legs")
+    state = None
+    for i, table in enumerate(("ontime_legacy", "ontime_monthly")):
+        raw = align_layouts([read_table(spark, data_dir, table)])
+        target = f"{base}/v{i}"
+        merge_revisions(state, raw).write.mode("overwrite").parquet(target)
+        state = spark.read.parquet(target)
+    return current_legs(state)
+
+
 def filter_us_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.filter_us_airports(read_airport_lookup(spark, data_dir))
 
@@ -367,3 +381,27 @@ UNION ALL SELECT 'flight', (SELECT count(*) FROM wrows)
 UNION ALL SELECT 'delay', (SELECT count(*) FROM wrows)
 UNION ALL SELECT 'cancellation', (SELECT count(*) FROM wrows WHERE CANCELLED = 1)
 """
+
+UPSERT_FLIGHT_REVISIONS_SQL = _W + """
+, v AS (
+  SELECT flight_date, OP_UNIQUE_CARRIER AS carrier, OP_CARRIER_FL_NUM AS flight_num, ORIGIN AS origin,
+         CAST(trunc(CRS_DEP_TIME) AS INTEGER) AS crs_dep_hhmm, DEST AS dest, DEP_DELAY_NEW AS dep_delay,
+         CAST(DEP_DEL15 AS INTEGER) AS dep_del15, ARR_DELAY_NEW AS arr_delay, CAST(ARR_DEL15 AS INTEGER) AS arr_del15,
+         CAST(CANCELLED AS INTEGER) AS cancelled, source_file, received_at
+  FROM flights
+  WHERE flight_date IS NOT NULL AND OP_UNIQUE_CARRIER IS NOT NULL AND OP_CARRIER_FL_NUM IS NOT NULL
+    AND ORIGIN IS NOT NULL AND CRS_DEP_TIME IS NOT NULL
+),
+r AS (
+  SELECT *, row_number() OVER w AS rn,
+         count(DISTINCT received_at) OVER (PARTITION BY flight_date, carrier, flight_num, origin, crs_dep_hhmm) AS n_versions
+  FROM v
+  WINDOW w AS (PARTITION BY flight_date, carrier, flight_num, origin, crs_dep_hhmm
+               ORDER BY received_at DESC, arr_delay DESC NULLS LAST, coalesce(dep_delay, -1) DESC,
+                        coalesce(cancelled, -1) DESC, coalesce(arr_del15, -1) DESC, coalesce(dep_del15, -1) DESC,
+                        coalesce(dest, '') DESC, coalesce(source_file, '') DESC)
+)
+SELECT flight_date, carrier, flight_num, origin, crs_dep_hhmm, dest, dep_delay, dep_del15, arr_delay, arr_del15,
+       cancelled, source_file, received_at, n_versions
+FROM r WHERE rn = 1
+"""

@@ -25,6 +25,7 @@ CASES = [
     (P.filter_us_airports, P.FILTER_US_AIRPORTS_SQL),
     (P.prepare_us_airports, P.PREPARE_US_AIRPORTS_SQL),
     (P.parse_airport_lookup, P.PARSE_AIRPORT_LOOKUP_SQL),
+    (P.upsert_flight_revisions, P.UPSERT_FLIGHT_REVISIONS_SQL),
 ]
 
 
@@ -36,3 +37,17 @@ def test_matches_reference_sql(spark, sf01, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_merge_is_idempotent_and_order_free(spark, odd_dir):
+    from flightdeck.operators.revisions import current_legs, merge_revisions
+    from flightdeck.sources import align_layouts, read_table
+
+    legacy = align_layouts([read_table(spark, odd_dir, "ontime_legacy")])
+    monthly = align_layouts([read_table(spark, odd_dir, "ontime_monthly")])
+    forward = merge_revisions(merge_revisions(None, legacy), monthly)
+    backward = merge_revisions(merge_revisions(None, monthly), legacy)
+    twice = merge_revisions(forward, monthly)
+    a = sorted(current_legs(forward).collect())
+    assert a == sorted(current_legs(backward).collect())
+    assert a == sorted(current_legs(twice).collect())
