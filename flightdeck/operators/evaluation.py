@@ -44,7 +44,10 @@ def threshold_table(scored: DataFrame, by: str = "model", n_buckets: int = DEFAU
     ``score >= t``, with the model's ``P`` and ``N``."""
     counts = score_counts(scored, by)
     cum = running_totals(counts, [by], "score", ["pos", "neg"], descending=True, n_buckets=n_buckets)
-    return cum.join(class_totals(scored, by).drop("n_rows"), by, "inner").select(
+    # Class totals from the per-score counts: a small table, and the planner
+    # reuses the counts' exchange instead of scanning the scores again.
+    totals = counts.groupBy(by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    return cum.join(totals, by, "inner").select(
         by, "score", "pos", "neg", F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"), "P", "N"
     )
 
@@ -246,3 +249,14 @@ def union_scores(frames: dict[str, DataFrame], label: str = "label") -> DataFram
     table."""
     parts = [df.select(F.lit(n).alias("model"), F.col(label).alias("label"), F.col("score")) for n, df in frames.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def calibration(scored: DataFrame, n_bins: int = 10, by: str = "model") -> DataFrame:
+    """Per model and equal-width score bin of [0, 1]: rows, mean predicted
+    score and observed positive rate."""
+    b = F.least(F.floor(F.col("score") * n_bins), F.lit(n_bins - 1)).cast("int")
+    return scored.withColumn("bin", F.greatest(b, F.lit(0))).groupBy(by, "bin").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("observed_rate"),
+    )

@@ -49,5 +49,6 @@ def with_flight_keys(raw: DataFrame) -> DataFrame:
 
 
 def operated(flights: DataFrame) -> DataFrame:
-    """Flights that were not cancelled (a missing flag counts as operated)."""
-    return flights.filter(F.coalesce(F.col("CANCELLED"), F.lit(0.0)) == 0)
+    """Flights that were not cancelled (a missing flag counts as operated).
+    Written as ``= 0 OR IS NULL`` so the predicate reaches the Parquet scan."""
+    return flights.filter((F.col("CANCELLED") == 0) | F.col("CANCELLED").isNull())

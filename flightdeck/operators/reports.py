@@ -399,3 +399,52 @@ def monthly_delay_dashboard(raw: DataFrame) -> DataFrame:
         name.alias("top_cause"),
         top.alias("top_cause_minutes"),
     ).orderBy("month")
+
+
+# --------------------------------------------------------------------------
+# Further views
+# --------------------------------------------------------------------------
+
+
+def route_delay_ranking(raw: DataFrame, min_flights: int = 100, k: int = 20) -> DataFrame:
+    """The ``k`` directed routes with the highest arrival delay rate among those
+    with at least ``min_flights`` operated flights (ties to the smaller
+    route), with their mean arrival delay minutes."""
+    f = operated(raw).withColumn("route", F.concat_ws("_", "ORIGIN", "DEST"))
+    per = f.groupBy("route").agg(
+        F.count(F.lit(1)).alias("flight_count"),
+        (F.avg(_z("ARR_DEL15")) * 100.0).alias("delay_rate"),
+        F.avg(_z("ARR_DELAY_NEW")).alias("avg_arr_delay"),
+    ).filter(F.col("flight_count") >= min_flights)
+    order = [F.desc("delay_rate"), F.asc("route")]
+    top = per.orderBy(*order).limit(k)
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*order))).select(
+        "position", "route", "flight_count", "delay_rate", "avg_arr_delay"
+    )
+
+
+def delay_by_weekday_hour(raw: DataFrame) -> DataFrame:
+    """Arrival delay rate per weekday (Monday 0) and scheduled departure hour
+    over operated flights with a readable date and a valid clock value."""
+    f = operated(with_flight_keys(raw)).select(
+        F.weekday("flight_date").alias("day_of_week"), dep_hour_from_hhmm("CRS_DEP_TIME").alias("dep_hour"),
+        _z("ARR_DEL15").alias("late"),
+    ).filter(F.col("day_of_week").isNotNull() & F.col("dep_hour").isNotNull())
+    return f.groupBy("day_of_week", "dep_hour").agg(
+        F.count(F.lit(1)).alias("flight_count"), (F.avg("late") * 100.0).alias("delay_rate")
+    )
+
+
+def carrier_month_trend(raw: DataFrame) -> DataFrame:
+    """Per two-letter carrier and flight month (``yyyy-MM``): operated flights,
+    arrival delay rate, and the change from the carrier's previous month
+    present.  The window runs over the aggregated carrier-month rows."""
+    f = operated(with_flight_keys(raw)).filter(F.col("carrier").isNotNull() & F.col("flight_date").isNotNull())
+    per = f.groupBy("carrier", F.date_format("flight_date", "yyyy-MM").alias("flight_month")).agg(
+        F.count(F.lit(1)).alias("flight_count"), (F.avg(_z("ARR_DEL15")) * 100.0).alias("delay_rate")
+    )
+    prev = F.lag("delay_rate").over(Window.partitionBy("carrier").orderBy("flight_month"))
+    return per.select(
+        "carrier", "flight_month", "flight_count", "delay_rate", prev.alias("prev_rate"),
+        (F.col("delay_rate") - prev).alias("rate_change"),
+    )

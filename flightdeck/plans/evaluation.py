@@ -64,6 +64,10 @@ def blend_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.compare_models(candidates).withColumnRenamed("model", "candidate")
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.calibration(_scores(spark, data_dir))
+
+
 def early_stopping_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.early_stopping_round(read_table(spark, data_dir, "train_log"))
 
@@ -234,3 +238,8 @@ SELECT run_id, model, n_rounds, CAST(last_iter AS INTEGER) AS last_iter, total_m
        total_ms / (last_iter + 1) AS ms_per_round, first_logloss, last_logloss,
        CAST(round((last_iter + 1) + remaining / (total_ms / (last_iter + 1))) AS BIGINT) AS implied_budget
 FROM runs"""
+
+MODEL_CALIBRATION_SQL = """
+SELECT model, CAST(greatest(least(floor(score * 10), 9), 0) AS INTEGER) AS bin, count(*) AS n_rows,
+       avg(score) AS mean_score, avg(CAST(label AS DOUBLE)) AS observed_rate
+FROM model_scores GROUP BY 1, 2"""

@@ -345,9 +345,52 @@ FROM (
 """
 
 
+def route_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.route_delay_ranking(read_raw_flights(spark, data_dir))
+
+
+def delay_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.delay_by_weekday_hour(read_raw_flights(spark, data_dir))
+
+
+def carrier_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.carrier_month_trend(read_raw_flights(spark, data_dir))
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_delay_quantiles(read_raw_flights(spark, data_dir))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_distinct_routes(read_raw_flights(spark, data_dir))
+
+ROUTE_DELAY_RANKING_SQL = _W + """
+SELECT CAST(row_number() OVER (ORDER BY delay_rate DESC, route ASC) AS INTEGER) AS position, route, flight_count,
+       delay_rate, avg_arr_delay
+FROM (
+  SELECT concat_ws('_', ORIGIN, DEST) AS route, count(*) AS flight_count,
+         avg(coalesce(ARR_DEL15, 0)) * 100.0 AS delay_rate, avg(coalesce(ARR_DELAY_NEW, 0)) AS avg_arr_delay
+  FROM flights WHERE is_cancelled = 0 GROUP BY 1
+) WHERE flight_count >= 100
+ORDER BY delay_rate DESC, route ASC LIMIT 20
+"""
+
+DELAY_BY_WEEKDAY_HOUR_SQL = _W + f"""
+SELECT day_of_week, dep_hour, count(*) AS flight_count, avg(late) * 100.0 AS delay_rate
+FROM (SELECT CAST(isodow(flight_date) - 1 AS INTEGER) AS day_of_week, {sql_dep_hour('CRS_DEP_TIME')} AS dep_hour,
+             coalesce(ARR_DEL15, 0) AS late
+      FROM flights WHERE is_cancelled = 0)
+WHERE day_of_week IS NOT NULL AND dep_hour IS NOT NULL
+GROUP BY day_of_week, dep_hour
+"""
+
+CARRIER_MONTH_TREND_SQL = _W + """
+SELECT carrier, flight_month, flight_count, delay_rate,
+       lag(delay_rate) OVER (PARTITION BY carrier ORDER BY flight_month) AS prev_rate,
+       delay_rate - lag(delay_rate) OVER (PARTITION BY carrier ORDER BY flight_month) AS rate_change
+FROM (
+  SELECT carrier, strftime(flight_date, '%Y-%m') AS flight_month, count(*) AS flight_count,
+         avg(coalesce(ARR_DEL15, 0)) * 100.0 AS delay_rate
+  FROM flights WHERE is_cancelled = 0 AND carrier IS NOT NULL AND flight_date IS NOT NULL GROUP BY 1, 2
+)
+"""

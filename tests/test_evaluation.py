@@ -20,6 +20,7 @@ CASES = [
     (P.blend_comparison, P.BLEND_COMPARISON_SQL),
     (P.early_stopping_round, P.EARLY_STOPPING_ROUND_SQL),
     (P.training_round_times, P.TRAINING_ROUND_TIMES_SQL),
+    (P.model_calibration, P.MODEL_CALIBRATION_SQL),
 ]
 
 

@@ -23,6 +23,9 @@ CASES = [
     (P.delay_correlations, P.DELAY_CORRELATIONS_SQL),
     (P.carrier_scorecard, P.CARRIER_SCORECARD_SQL),
     (P.monthly_delay_dashboard, P.MONTHLY_DELAY_DASHBOARD_SQL),
+    (P.route_delay_ranking, P.ROUTE_DELAY_RANKING_SQL),
+    (P.delay_by_weekday_hour, P.DELAY_BY_WEEKDAY_HOUR_SQL),
+    (P.carrier_month_trend, P.CARRIER_MONTH_TREND_SQL),
 ]
 
 
