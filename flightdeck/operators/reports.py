@@ -316,7 +316,7 @@ def worst_airports(raw: DataFrame, min_flights: int = 1000, k: int = 15) -> Data
 def delay_correlations(raw: DataFrame) -> DataFrame:
     """Pearson correlations among departure delay, arrival delay and the five
     causes over operated flights (missing values as 0), lower triangle with
-    the diagonal.  A constant variable gives null instead of NaN.  One pass:
+    the diagonal.  A constant variable gives null instead of an error.  One pass:
     all 28 coefficients are computed in a single aggregate."""
     f = operated(raw).select(*[_z(c).alias(c) for c, _ in CORRELATION_VARIABLES])
     aggs = []
@@ -325,7 +325,10 @@ def delay_correlations(raw: DataFrame) -> DataFrame:
     for i, (ci, _) in enumerate(CORRELATION_VARIABLES):
         for j, (cj, _) in enumerate(CORRELATION_VARIABLES[: i + 1]):
             if i != j:
-                aggs.append(F.corr(ci, cj).alias(f"corr__{i}__{j}"))
+                # try_divide: a constant variable has zero variance, which must
+                # give null rather than a division error under ANSI mode.
+                r = F.try_divide(F.covar_pop(ci, cj), F.sqrt(F.var_pop(ci) * F.var_pop(cj)))
+                aggs.append(r.alias(f"corr__{i}__{j}"))
     row = f.agg(*aggs)
     cells = []
     for i, (ci, li) in enumerate(CORRELATION_VARIABLES):

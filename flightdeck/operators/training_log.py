@@ -75,7 +75,7 @@ def training_round_times(log: DataFrame) -> DataFrame:
         ms_per_round.alias("ms_per_round"),
         "first_logloss",
         F.col("last.learn_logloss").alias("last_logloss"),
-        F.round((F.col("last_iter") + 1) + F.col("last.remaining_ms") / ms_per_round, 0).cast("long").alias(
+        F.round((F.col("last_iter") + 1) + F.try_divide(F.col("last.remaining_ms"), ms_per_round), 0).cast("long").alias(
             "implied_budget"
         ),
     )
