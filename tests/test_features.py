@@ -91,3 +91,26 @@ def test_ordered_encoding_uses_only_earlier_rows(spark):
     # Exactly the first row of each value in the permutation sees only the prior.
     assert len(firsts) >= 2
     assert len(out) == 45
+
+
+def test_ordered_encoding_matches_brute_force(spark):
+    # Repeated rows, a null key and a value held by most rows.
+    rows = (
+        [("A", "x", 1)] * 6 + [("A", "y", 0)] * 5 + [("B", None, 1), ("B", "x", 0), (None, "x", 1)]
+        + [("C", "x", i % 2) for i in range(12)]
+    )
+    df = spark.createDataFrame(rows, "dest string, carrier string, arr_del15 int")
+    out = C.ordered_target_encode(df, ["dest", "carrier"], seed=5, smoothing=2.0, position_col="pos").collect()
+    assert sorted(r.pos for r in out) == list(range(1, len(rows) + 1))
+    prior = sum(r[2] for r in rows) / len(rows)
+    seen = {}
+    for r in sorted(out, key=lambda r: r.pos):
+        for c in ("dest", "carrier"):
+            key = (c, r[c] if r[c] is not None else C.UNKNOWN)
+            n, k = seen.get(key, (0, 0))
+            assert r[f"{c}_ordered_rate"] == pytest.approx((k + 2.0 * prior) / (n + 2.0), abs=1e-12)
+            seen[key] = (n + 1, k + r.arr_del15)
+    def as_text(t):
+        return tuple(map(str, t))
+
+    assert sorted(((r.dest, r.carrier, r.arr_del15) for r in out), key=as_text) == sorted(rows, key=as_text)
