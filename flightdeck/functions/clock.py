@@ -34,7 +34,11 @@ def clock_text(c: Column | str, null_as_zero: bool = False) -> Column:
     v = _whole(raw)
     v = F.when(v == 2400, F.lit(0).cast("long")).otherwise(v)
     ok = (v >= 0) & (F.floor(v / 100) <= 23) & (v % 100 <= 59)
-    return F.when(ok, F.format_string("%02d:%02d:00", F.floor(v / 100).cast("int"), (v % 100).cast("int")))
+    # lpad and concat stay in generated code; format_string would run Java's
+    # Formatter once per value.
+    hours = F.lpad(F.floor(v / 100).cast("string"), 2, "0")
+    minutes = F.lpad((v % 100).cast("string"), 2, "0")
+    return F.when(ok, F.concat(hours, F.lit(":"), minutes, F.lit(":00")))
 
 
 def dep_hour_from_hhmm(c: Column | str) -> Column:
