@@ -451,3 +451,37 @@ def carrier_month_trend(raw: DataFrame) -> DataFrame:
         "carrier", "flight_month", "flight_count", "delay_rate", prev.alias("prev_rate"),
         (F.col("delay_rate") - prev).alias("rate_change"),
     )
+
+
+def cause_share_by_carrier(raw: DataFrame) -> DataFrame:
+    """Per two-letter carrier, over operated flights that arrived 15 or more
+    minutes late: the minutes of each of the five delay causes (missing as 0)
+    and each cause's share of the carrier's cause minutes (null when the
+    carrier logged none).  One aggregate over carriers, then one row per
+    carrier and cause."""
+    late = operated(with_flight_keys(raw)).filter(F.col("carrier").isNotNull() & (F.col("ARR_DEL15") == 1))
+    wide = late.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("delayed_flights"), *[F.sum(_z(c)).alias(c) for c in CAUSE_COLUMNS]
+    )
+    total = sum((F.col(c) for c in CAUSE_COLUMNS[1:]), F.col(CAUSE_COLUMNS[0]))
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("cause"),
+                F.lit(label).alias("cause_label"),
+                F.lit(pos).alias("cause_position"),
+                F.col(c).alias("cause_minutes"),
+            )
+            for c, pos, label in CAUSE_LABELS
+        ]
+    )
+    long = wide.select("carrier", "delayed_flights", total.alias("_total"), F.inline(entries))
+    return long.select(
+        "carrier",
+        "delayed_flights",
+        "cause",
+        "cause_label",
+        "cause_position",
+        "cause_minutes",
+        F.when(F.col("_total") > 0, F.col("cause_minutes") / F.col("_total")).alias("share"),
+    )

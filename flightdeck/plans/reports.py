@@ -394,3 +394,30 @@ FROM (
   FROM flights WHERE is_cancelled = 0 AND carrier IS NOT NULL AND flight_date IS NOT NULL GROUP BY 1, 2
 )
 """
+
+
+def cause_share_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.cause_share_by_carrier(read_raw_flights(spark, data_dir))
+
+
+CAUSE_SHARE_BY_CARRIER_SQL = _W + """
+, wide AS (
+  SELECT carrier, count(*) AS delayed_flights,
+         sum(coalesce(CARRIER_DELAY, 0)) AS c1, sum(coalesce(WEATHER_DELAY, 0)) AS c2,
+         sum(coalesce(NAS_DELAY, 0)) AS c3, sum(coalesce(SECURITY_DELAY, 0)) AS c4,
+         sum(coalesce(LATE_AIRCRAFT_DELAY, 0)) AS c5
+  FROM flights WHERE is_cancelled = 0 AND carrier IS NOT NULL AND ARR_DEL15 = 1 GROUP BY carrier
+),
+long AS (
+  SELECT carrier, delayed_flights, c1 + c2 + c3 + c4 + c5 AS total,
+         'CARRIER_DELAY' AS cause, 'Carrier' AS cause_label, 1 AS cause_position, c1 AS cause_minutes FROM wide
+  UNION ALL SELECT carrier, delayed_flights, c1 + c2 + c3 + c4 + c5, 'WEATHER_DELAY', 'Weather', 2, c2 FROM wide
+  UNION ALL SELECT carrier, delayed_flights, c1 + c2 + c3 + c4 + c5, 'NAS_DELAY', 'NAS (Air Traffic)', 3, c3 FROM wide
+  UNION ALL SELECT carrier, delayed_flights, c1 + c2 + c3 + c4 + c5, 'SECURITY_DELAY', 'Security', 4, c4 FROM wide
+  UNION ALL SELECT carrier, delayed_flights, c1 + c2 + c3 + c4 + c5, 'LATE_AIRCRAFT_DELAY', 'Late Aircraft', 5, c5
+  FROM wide
+)
+SELECT carrier, delayed_flights, cause, cause_label, CAST(cause_position AS INTEGER) AS cause_position,
+       cause_minutes, CASE WHEN total > 0 THEN cause_minutes / total END AS share
+FROM long
+"""

@@ -26,6 +26,7 @@ CASES = [
     (P.route_delay_ranking, P.ROUTE_DELAY_RANKING_SQL),
     (P.delay_by_weekday_hour, P.DELAY_BY_WEEKDAY_HOUR_SQL),
     (P.carrier_month_trend, P.CARRIER_MONTH_TREND_SQL),
+    (P.cause_share_by_carrier, P.CAUSE_SHARE_BY_CARRIER_SQL),
 ]
 
 
