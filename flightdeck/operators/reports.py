@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck.functions import (
+    dep_period,
     is_us_description,
     month_label,
     region_of_state,
@@ -485,3 +486,20 @@ def cause_share_by_carrier(raw: DataFrame) -> DataFrame:
         "cause_minutes",
         F.when(F.col("_total") > 0, F.col("cause_minutes") / F.col("_total")).alias("share"),
     )
+
+
+def route_dep_period_heatmap(raw: DataFrame, min_flights: int = 50) -> DataFrame:
+    """Arrival delay rate per directed route and part of the day of the
+    scheduled departure (0 night, 1 morning, 2 afternoon, 3 evening, 4 late),
+    over operated flights with a valid clock value, keeping cells with at
+    least ``min_flights`` flights.  One aggregate on (origin, dest, period)."""
+    f = operated(raw).select(
+        "ORIGIN", "DEST", dep_hour_from_hhmm("CRS_DEP_TIME").alias("dep_hour"), _z("ARR_DEL15").alias("late")
+    ).filter(F.col("dep_hour").isNotNull())
+    per = f.groupBy(
+        F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest"), dep_period("dep_hour").alias("dep_period")
+    ).agg(F.count(F.lit(1)).alias("flight_count"), (F.avg("late") * 100.0).alias("delay_rate"))
+    return per.filter(F.col("flight_count") >= min_flights).select(
+        "origin", "dest", F.concat_ws("_", "origin", "dest").alias("route"), "dep_period", "flight_count",
+        "delay_rate",
+    )

@@ -421,3 +421,23 @@ SELECT carrier, delayed_flights, cause, cause_label, CAST(cause_position AS INTE
        cause_minutes, CASE WHEN total > 0 THEN cause_minutes / total END AS share
 FROM long
 """
+
+
+def route_dep_period_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.route_dep_period_heatmap(read_raw_flights(spark, data_dir))
+
+
+ROUTE_DEP_PERIOD_HEATMAP_SQL = _W + f"""
+SELECT origin, dest, concat_ws('_', origin, dest) AS route, dep_period, flight_count, delay_rate
+FROM (
+  SELECT ORIGIN AS origin, DEST AS dest,
+         CASE WHEN dep_hour <= 5 THEN 0 WHEN dep_hour <= 11 THEN 1 WHEN dep_hour <= 16 THEN 2
+              WHEN dep_hour <= 20 THEN 3 ELSE 4 END AS dep_period,
+         count(*) AS flight_count, avg(late) * 100.0 AS delay_rate
+  FROM (SELECT ORIGIN, DEST, {sql_dep_hour('CRS_DEP_TIME')} AS dep_hour, coalesce(ARR_DEL15, 0) AS late
+        FROM flights WHERE is_cancelled = 0)
+  WHERE dep_hour IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+WHERE flight_count >= 50
+"""

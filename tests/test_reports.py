@@ -27,6 +27,7 @@ CASES = [
     (P.delay_by_weekday_hour, P.DELAY_BY_WEEKDAY_HOUR_SQL),
     (P.carrier_month_trend, P.CARRIER_MONTH_TREND_SQL),
     (P.cause_share_by_carrier, P.CAUSE_SHARE_BY_CARRIER_SQL),
+    (P.route_dep_period_heatmap, P.ROUTE_DEP_PERIOD_HEATMAP_SQL),
 ]
 
 
