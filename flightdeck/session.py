@@ -2,20 +2,15 @@
 
 Jobs that write intermediate tables (warehouse loads, quarantine tables,
 stream sinks and checkpoints) put them under the folder named by
-``spark.checkpoint.dir``.  On a cluster that folder is shared storage set by
-the operator; the library only picks a folder of its own when the setting is
-missing, which is the case in local runs and tests.
+``spark.checkpoint.dir``, which has to be storage that all executors share.
+Without that setting they stop with a message.
 """
 
 from __future__ import annotations
 
-import logging
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
-
-log = logging.getLogger(__name__)
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -51,28 +46,25 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written intermediate tables.
-
-    Read from ``spark.checkpoint.dir``.  When it is unset a fresh local folder
-    is created and registered, which only suits single-machine runs.
-    """
+    """The shared folder for checkpoints and written intermediate tables, as named
+    by ``spark.checkpoint.dir``."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        try:
-            root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
-        except Exception:
-            root = None
-    if not root:
-        root = tempfile.mkdtemp(prefix="flightdeck-")
-        log.warning("%s is unset; using local folder %s", CHECKPOINT_DIR_KEY, root)
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    try:
-        spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+        raise ValueError(
+            f"{CHECKPOINT_DIR_KEY} is not set: start the session with it, naming a folder "
+            "that the driver and all executors share"
+        )
     return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for one job's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written once to the shared folder and read from there, so that what
+    follows neither computes them again nor depends on one executor's disk."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
