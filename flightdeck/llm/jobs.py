@@ -13,7 +13,10 @@ from flightdeck.llm.decontaminate import mark_overlaps
 from flightdeck.llm.html import extract_text
 from flightdeck.llm.language import fit_languages, identify_language
 from flightdeck.llm.mixing import mix_sources
+from flightdeck.llm.ngram_join import similar_documents
 from flightdeck.llm.quality import fit_quality, score_quality
+from flightdeck.llm.scoring import score_texts
+from flightdeck.llm.vectors import link_vectors
 from flightdeck.llm.warc import capture_runs, merge_captures, write_warc
 from flightdeck.session import scratch_path
 
@@ -79,3 +82,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
     return mix_sources(table(spark, data_dir, "documents"))
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similar_documents(table(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a model of six sevenths of them."""
+    held_out = fold(7, 2)
+    documents = table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), (~held_out).alias("learn"), "text")
+    return score_texts(documents, "learn", ["doc_id", "held_out"])
+
+
+def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-equal embeddings: how many each has, and which one stands for them."""
+    return link_vectors(table(spark, data_dir, "embeddings"))
