@@ -9,7 +9,7 @@ losing one:
 2. Similar sets share one of the smallest hashes of either.  A class is first compared
    with the two ends of the groups it meets there, which joins most groups of copies.
 3. Where classes of different components still meet, hashes are put into groups, the
-   counts by group are the points of an R-tree, and the summed minima of two points or
+   counts by group are points in boxes of an R-tree, and the summed minima of two points or
    boxes bound how many n-grams two documents can share.
 4. Pairs that pass the bound are verified on the sets themselves.
 """
@@ -31,7 +31,7 @@ from flightdeck.session import stored
 WORDS, PERCENT = 5, 80
 
 #: Groups that n-grams are counted in.
-GROUPS = 64
+GROUPS = 512
 
 #: Pieces of text whose n-grams travel together, and entries of a tree node.
 PACK, FAN = 16, 16
@@ -106,7 +106,7 @@ def prefix_length(n: int, percent: int) -> int:
 
 
 def _group_counts(shingles: np.ndarray) -> np.ndarray:
-    return np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+    return np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=GROUPS).astype(np.int32)
 
 
 class CountTree:
@@ -168,30 +168,57 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(own, "b").join(other, "a").select("a", "b", "x", "y").mapInArrow(verify, "a bigint, b bigint")
 
 
+def _boxes(points: DataFrame) -> DataFrame:
+    """``component``, the largest count of each group, and the smallest set size."""
+
+    def enclose(rows: pa.Table) -> pa.Table:
+        most = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS).max(0)
+        least = int(rows.column("n_shingles").to_numpy().min())
+        return pa.table({"component": rows.column("component")[:1], "n_shingles": pa.array([least]), "counts": pa.array([most.tobytes()], pa.binary())})
+
+    schema = "component bigint, n_shingles bigint, counts binary"
+    columns = ["component", "n_shingles", "counts"]
+    some = points.select(*columns, F.pmod(F.xxhash64("id"), F.lit(64)).alias("some"))  # a large component is enclosed in parts first
+    return some.groupBy("component", "some").applyInArrow(enclose, schema).groupBy("component").applyInArrow(enclose, schema)
+
+
 def _left_over(met: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that meet in a hash and pass the bound of their counts."""
-    marked = met.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    several = marked.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    """Pairs of different components that can be similar by their counts.
+
+    Components that meet in a hash are compared by their boxes first, and only the members
+    of two that are close enough with each other."""
+    components = components.withColumnRenamed("node", "id")
+    own = F.coalesce("component", "id").alias("component")
+    points = stored(sets.join(components, "id", "left").select("id", own, "n_shingles", "counts"), "ngram-points")
+    marked = met.join(components, "id", "left").select("hash", own).distinct()
+    several = marked.groupBy("hash").count().where("count > 1").select("hash")
     buckets = 4 * int(met.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = marked.join(several.select("hash"), "hash").join(sets.select("id", "n_shingles", "counts"), "id")
-    rows = rows.withColumn("bucket", F.pmod("hash", F.lit(buckets)).cast("int"))
+    rows = marked.join(several, "hash").join(_boxes(points), "component").withColumn("bucket", F.pmod("hash", F.lit(buckets)).cast("int"))
 
     def search(rows: pa.Table) -> pa.Table:
-        hashes, ids, marks, sizes = (rows.column(c).to_numpy() for c in ("hash", "id", "component", "n_shingles"))
+        hashes, marks, sizes = (rows.column(c).to_numpy() for c in ("hash", "component", "n_shingles"))
         counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS)
-        order = np.lexsort((sizes, marks, hashes))
+        order = np.lexsort((marks, sizes, hashes))
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(hashes[order])) + 1, [len(order)]])
         found = []
         for first, last in zip(cuts[:-1], cuts[1:]):
-            own = order[first:last]
-            _, mark = np.unique(marks[own], return_inverse=True)
-            a, b = CountTree(counts[own], sizes[own], mark).pairs(percent)
-            found.append(np.stack([ids[own[a]], ids[own[b]]]))
+            one = order[first:last]
+            a, b = CountTree(counts[one], sizes[one], np.arange(len(one))).pairs(percent)
+            found.append(np.stack([marks[one[a]], marks[one[b]]]))
         pairs = np.unique(np.sort(np.concatenate(found, 1), 0), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+        return pa.table({"low": pairs[0], "high": pairs[1]})
 
-    columns = ["bucket", "hash", "id", "component", "n_shingles", "counts"]
-    return rows.select(*columns).groupBy("bucket").applyInArrow(search, "a bigint, b bigint").distinct()
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, GROUPS) for c in ("x", "y"))
+            able = np.minimum(x, y).sum(1, dtype=np.int64) * (100 + percent) >= percent * batch.column("n").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(able))
+
+    close = rows.select("bucket", "hash", "component", "n_shingles", "counts").groupBy("bucket").applyInArrow(search, "low bigint, high bigint").distinct()
+    low = points.select(F.col("component").alias("low"), F.col("id").alias("a"), F.col("counts").alias("x"), F.col("n_shingles").alias("m"))
+    high = points.select(F.col("component").alias("high"), F.col("id").alias("b"), F.col("counts").alias("y"), F.col("n_shingles").alias("n"))
+    members = stored(close, "ngram-close").join(low, "low").join(high, "high").where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent)
+    return members.select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("n")).mapInArrow(compare, "a bigint, b bigint")
 
 
 def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
