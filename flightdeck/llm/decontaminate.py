@@ -154,7 +154,7 @@ def without_spans(text: Column, spans: Column) -> Column:
     data = F.encode(text, "UTF-8")
     starts = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"]))
     ends = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.octet_length(text)))
-    kept = F.transform(F.arrays_zip(starts.alias("a"), ends.alias("b")), lambda s: F.decode(F.substring(data, s["a"] + 1, s["b"] - s["a"]), F.lit("UTF-8")))
+    kept = F.zip_with(starts, ends, lambda a, b: F.decode(F.substring(data, a + 1, b - a), "UTF-8"))
     return F.when(F.size(spans) > 0, F.array_join(kept, "\n")).otherwise(text)
 
 

@@ -186,8 +186,8 @@ def _merge(template: list[Slot], page: list[Node | str]) -> None:
 def induce(pages: list[str]) -> Slot:
     """The template of some pages of a host, with its main slot marked.
 
-    The main slot is found from the top: as long as one part holds four fifths of the
-    text, and the heading, what stands beside it is left out."""
+    The main slot is found from the top: as long as one part is the only article, or holds
+    four fifths of the text and the heading, what stands beside it is left out."""
     root = Slot(("", ""), pages=len(pages))
     for page in pages:
         _merge(root.children, parse(page).children)
@@ -195,9 +195,12 @@ def induce(pages: list[str]) -> Slot:
     while True:
         node.size = sum(s.size for s in node.children)
         inner = [s for s in node.children if s.key[0] in BLOCKS - {"p"}]
-        top = max(inner, key=lambda s: s.size, default=None)
+        articles = [s for s in inner if s.key[0] in ("article", "main")]
+        top = articles[0] if len(articles) == 1 else max(inner, key=lambda s: s.size, default=None)
         beside = [s for s in node.children if s is not top]
-        if top is None or top.size < 0.8 * node.size or node.key[0] in ("article", "main") or any(s.key[0] == "h1" for s in beside):
+        if top is None or node.key[0] == "article":
+            break
+        if len(articles) != 1 and (top.size < 0.8 * node.size or any(s.key[0] == "h1" for s in beside)):
             break
         node = top
     node.main = True
@@ -210,7 +213,7 @@ def _leaves(nodes: list[Node | str], slots: list[Slot] | None, pages: int, insid
     for j, node in enumerate(nodes):
         slot = pairs.get(j)
         if isinstance(node, str):
-            constant = slot is not None and pages >= 3 and slot.pages == pages and slot.text is not None
+            constant = slot is not None and slot.pages >= 3 and 2 * slot.pages > pages and slot.text == " ".join(node.split())
             yield node, constant, inside
         elif node.tag == "br":
             yield " ", True, inside
@@ -254,7 +257,7 @@ def extract_text(pages: DataFrame, keep: list[str] | None = None, template_pages
     blocks are joined by an empty line, and character references are decoded.  Null or
     empty pages, and pages without main text, give an empty text.  Pages with a null URL
     are treated as one host.  A block is dropped as template only if at least three
-    pages were compared and all have it.  A column ``text`` is replaced; ``keep`` names
+    of the compared pages, and most of them, have it with the same text.  A column ``text`` is replaced; ``keep`` names
     the columns to return, all by default."""
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     pages = pages.withColumn("_host", host)
