@@ -162,7 +162,7 @@ def approx_roc_auc(scored: DataFrame, n_bins: int = 100_000, by: str = "model")
     (model, bin) and a running sum over at most ``n_bins`` rows per model."""
     bounds = scored.groupBy(by).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
     span = F.col("_hi") - F.col("_lo")
-    binned = scored.join(bounds, by, "inner").withColumn(
+    binned = scored.join(F.broadcast(bounds), by, "inner").withColumn(
         "score",
         F.when(span > 0, F.least(F.floor((F.col("score") - F.col("_lo")) / span * n_bins), F.lit(n_bins - 1)))
         .otherwise(F.lit(0)).cast("double"),

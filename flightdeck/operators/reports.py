@@ -329,6 +329,8 @@ def delay_correlations(raw: DataFrame) -> DataFrame:
                 # try_divide: a constant variable has zero variance, which must
                 # give null rather than a division error under ANSI mode.
                 r = F.try_divide(F.covar_pop(ci, cj), F.sqrt(F.var_pop(ci) * F.var_pop(cj)))
+                # Rounding can carry a perfect correlation just past 1.
+                r = F.when(r > 1, 1.0).when(r < -1, -1.0).otherwise(r)
                 aggs.append(r.alias(f"corr__{i}__{j}"))
     row = f.agg(*aggs)
     cells = []

@@ -113,16 +113,18 @@ def cancellation_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_flight_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build and write the five warehouse tables, warn about flight airports
-    the lookup lacks, and report each written table's row count read back."""
+    """Build and write the five warehouse tables, list the flight airports that the
+    lookup lacks in a table beside them, and report each written table's row
+    count read back."""
     raw = read_raw_flights(spark, data_dir)
     lookup = read_airport_lookup(spark, data_dir)
     target = output or scratch_path(spark, "warehouse")
     write_warehouse(W.build_warehouse(raw, lookup), target)
     stored = open_warehouse(spark, target)
-    missing = stored["airport"].filter(F.col("city").isNull()).select("iata_code").limit(20).collect()
-    if missing:
-        log.warning("airports without a US lookup row (first %d): %s", len(missing), [r.iata_code for r in missing])
+    unmatched = f"{target}/unmatched_airport"
+    stored["airport"].filter(F.col("city").isNull()).select("iata_code").write.mode("overwrite").parquet(unmatched)
+    if missing := spark.read.schema("iata_code string").parquet(unmatched).count():
+        log.warning("%d airports without a US lookup row, listed in %s", missing, unmatched)
     return Q.table_counts({name: stored[name] for name in ("airline", "airport", "flight", "delay", "cancellation")})
 
 
