@@ -6,8 +6,8 @@ losing one:
 
 1. Equal sets are one class.  A class can only have a partner if at least that share
    of its n-grams occurs in other classes, which most texts fail.
-2. Similar sets share one of the smallest hashes of either.  A class is first compared
-   with the two ends of the groups it meets there, which joins most groups of copies.
+2. Similar sets share one of the smallest hashes of either.  In a few turns, each class is
+   compared with two others that it meets there, which joins most groups of copies.
 3. Where classes of different components still meet, hashes are put into groups, the
    counts by group are points in boxes of an R-tree, and the summed minima of two points or
    boxes bound how many n-grams two documents can share.
@@ -33,6 +33,12 @@ WORDS, PERCENT = 5, 80
 #: Groups that n-grams are counted in.
 GROUPS = 512
 
+#: Turns in which each class is compared with two others that it meets.
+TURNS = 3
+
+#: Bits of the filter for texts that may have a partner.
+FILTER_BITS = 1 << 24
+
 #: Pieces of text whose n-grams travel together, and entries of a tree node.
 PACK, FAN = 16, 16
 
@@ -168,6 +174,47 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(own, "b").join(other, "a").select("a", "b", "x", "y").mapInArrow(verify, "a bigint, b bigint")
 
 
+def _suspect_sets(documents: DataFrame, suspects: DataFrame, words: int) -> DataFrame:
+    """``id``, ``n_shingles``, ``shingles`` and ``counts`` of the suspects.
+
+    A bitmap of fixed size tells most other texts apart where they lie, so that texts are
+    not shuffled; the join takes out the rest."""
+    cell = F.pmod("digest", F.lit(FILTER_BITS)) + 1
+    bits = suspects.groupBy(F.bitmap_bucket_number(cell).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")).collect()
+    filled = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in bits:
+        filled[row.k - 1] = np.frombuffer(row.bits, np.uint8)
+    known = documents.sparkSession.sparkContext.broadcast(filled.ravel())
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            sets = shingle_sets(split_words(batch.column("text")), words)
+            digests = np.array([_digest(s) if len(s) else 0 for s in sets], np.int64)
+            place = digests % FILTER_BITS
+            hit = [k for k in np.flatnonzero(known.value[place // 8] >> (place % 8).astype(np.uint8) & 1) if len(sets[k])]
+            own = [pa.array([len(sets[k]) for k in hit], pa.int64()), *(pa.array([f(sets[k]).tobytes() for k in hit], pa.binary()) for f in (np.asarray, _group_counts))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(hit, pa.int64())), pa.array(digests[hit]), *own], ["id", "digest", "n_shingles", "shingles", "counts"])
+
+    sets = documents.select("doc_id", "text").mapInArrow(keep, "id bigint, digest bigint, n_shingles bigint, shingles binary, counts binary")
+    return sets.join(suspects, ["id", "digest"]).drop("digest").dropDuplicates(["id"])
+
+
+def _sampled(met: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
+    """For each class, two of those that it meets in a hash and is not yet connected to.
+
+    Each hash offers the two ends of an order of its classes, another one in each turn."""
+    if components is None:
+        marked = met.withColumn("component", F.col("id"))
+    else:
+        marked = met.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    one, draw = F.struct("id", "component"), F.xxhash64("id", F.lit(turn))
+    ends = marked.groupBy("hash").agg(F.min_by(one, draw).alias("low"), F.max_by(one, draw).alias("high"), F.min("component").alias("a"), F.max("component").alias("b"))
+    near = marked.join(ends.where("a < b").select("hash", "low", "high"), "hash").select("id", "component", F.explode(F.array("low", "high")).alias("end"))
+    near = near.where("component <> end.component").select("id", F.col("end.id").alias("end")).groupBy("id", "end").count()
+    near = near.groupBy("id").agg(F.max_by("end", F.struct("count", "end")).alias("most"), F.min_by("end", F.xxhash64("end", F.lit(turn))).alias("other"))
+    return near.select(F.explode(F.array_distinct(F.array("most", "other"))).alias("a"), F.col("id").alias("b"))
+
+
 def _boxes(points: DataFrame) -> DataFrame:
     """``component``, the largest count of each group, and the smallest set size."""
 
@@ -236,15 +283,7 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     able = F.col("shared") * 100 >= F.col("n_shingles") * percent
     suspects = stored(classes.join(_shared(documents, words), "digest").where(able & F.col("id").isNotNull()).select("id", "digest"), "ngram-suspects")
 
-    def keep_set(batch: pa.RecordBatch) -> list[pa.Array]:
-        sets = shingle_sets(split_words(batch.column("text")), words)
-        sizes = pa.array([len(s) for s in sets], pa.int64())
-        found = pa.array([_digest(s) for s in sets], pa.int64())
-        return [sizes, found, pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([_group_counts(s).tobytes() for s in sets], pa.binary())]
-
-    texts = documents.join(suspects.withColumnRenamed("id", "doc_id"), "doc_id").withColumnRenamed("doc_id", "id")
-    sets = map_texts(texts, ["id", "digest"], "n_shingles bigint, found bigint, shingles binary, counts binary", keep_set)
-    sets = stored(sets.where("found = digest").dropDuplicates(["id"]).drop("digest", "found"), "ngram-sets")
+    sets = stored(_suspect_sets(documents, suspects, words), "ngram-sets")
 
     def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,12 +293,12 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
                 yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(hashes), own.as_py()))], ["hash", "id"])
 
     met = stored(sets.select("id", "shingles").mapInArrow(smallest, "hash bigint, id bigint"), "ngram-prefixes")
-    ends = met.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    near = met.join(ends, "hash").select("id", F.explode(F.array("low", "high")).alias("end")).where("id <> end")
-    near = near.groupBy("id", "end").count().groupBy("id").agg(F.max_by("end", F.struct("count", "end")).alias("most"), F.min("end").alias("least"))
-    near = near.select(F.explode(F.array_distinct(F.array("most", "least"))).alias("a"), F.col("id").alias("b"))
-    links = stored(_verified(near, sets, percent), "ngram-links")
-    more = _verified(_left_over(met, sets, connected_components(links), percent), sets, percent)
+    links, components = None, None
+    for turn in range(TURNS):
+        found = _verified(_sampled(met, components, turn), sets, percent)
+        links = stored(found if links is None else links.unionByName(found), "ngram-links")
+        components = connected_components(links)
+    more = _verified(_left_over(met, sets, components, percent), sets, percent)
     components = connected_components(links.unionByName(more))
 
     known = classes.join(components.withColumnRenamed("node", "id"), "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
