@@ -6,9 +6,10 @@ losing one:
 
 1. Equal sets are one class.  A class can only have a partner if at least that share
    of its n-grams occurs in other classes, which most texts fail.
-2. Similar sets share one of the smallest hashes of either.  In a few turns, each class is
-   compared with two others that it meets there, which joins most groups of copies.
-3. Where classes of different components still meet, hashes are put into groups, the
+2. Similar sets mostly agree in some band of min-hashes.  In a few turns, each class is
+   compared with a few others that it meets there, which joins most groups of copies.
+3. Similar sets always share one of the smallest hashes of either.  Where classes of
+   different components still meet there, hashes are put into groups, the
    counts by group are points in boxes of an R-tree, and the summed minima of two points or
    boxes bound how many n-grams two documents can share.
 4. Pairs that pass the bound are verified on the sets themselves.
@@ -24,21 +25,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.llm.components import connected_components
-from flightdeck.llm.words import map_texts, mix, pieces, shingle_sets, split_words
+from flightdeck.llm.words import map_texts, mix, multipliers, pieces, shingle_sets, split_words
 from flightdeck.session import stored
 
 #: Words in an n-gram, and the least similarity in a hundred.
 WORDS, PERCENT = 5, 80
 
 #: Groups that n-grams are counted in.
-GROUPS = 512
+GROUPS = 128
 
-#: Turns in which each class is compared with two others that it meets.
-TURNS = 3
+#: Turns in which each class is compared with others that it meets, with how many, and the
+#: parts of a group of classes that offer two each.
+TURNS, PARTNERS, PARTS = 2, 3, 16
+
+#: Bands of min-hashes by which partners are met, and min-hashes in a band.
+BANDS, BAND = 8, 3
 
 #: Bits of the filter for texts that may have a partner.
 FILTER_BITS = 1 << 24
 
+SALTS = multipliers(BANDS * BAND, 19)
+
 #: Pieces of text whose n-grams travel together, and entries of a tree node.
 PACK, FAN = 16, 16
 
@@ -112,7 +119,13 @@ def prefix_length(n: int, percent: int) -> int:
 
 
 def _group_counts(shingles: np.ndarray) -> np.ndarray:
-    return np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+    return np.bincount((shingles >> np.uint64(57)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+
+
+def _bands(shingles: np.ndarray) -> np.ndarray:
+    """A hash for each band, equal for many similar sets."""
+    least = np.array([mix(shingles ^ salt).min() for salt in SALTS]).reshape(BANDS, BAND)
+    return mix(least * multipliers(BAND, 23)).sum(1) + np.arange(BANDS, dtype=np.uint64)
 
 
 class CountTree:
@@ -121,6 +134,7 @@ class CountTree:
     A box keeps the largest count of each group and the smallest set size."""
 
     def __init__(self, counts: np.ndarray, sizes: np.ndarray, marks: np.ndarray):
+        counts = counts.astype(np.min_scalar_type(counts.max()))
         self.levels = [(counts, sizes, marks)]
         while len(counts) > FAN:
             starts = np.arange(0, len(counts), FAN)
@@ -144,7 +158,7 @@ class CountTree:
                     q, b = query[at : at + (1 << 16)], node[at : at + (1 << 16)]
                     other = marks[q] != mark[b]
                     q, b = q[other], b[other]
-                    bound = np.minimum(points[q], boxes[b]).sum(1, dtype=np.int64)
+                    bound = np.minimum(points[q], boxes[b]).sum(1, dtype=np.uint32).astype(np.int64)
                     # shared >= percent / 100 * (size + size - shared)
                     able = bound * (100 + percent) >= percent * (sizes[q] + least[b])
                     kept.append((q[able], b[able]))
@@ -175,7 +189,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _suspect_sets(documents: DataFrame, suspects: DataFrame, words: int) -> DataFrame:
-    """``id``, ``n_shingles``, ``shingles`` and ``counts`` of the suspects.
+    """``id``, ``n_shingles``, ``shingles``, ``counts`` and ``bands`` of the suspects.
 
     A bitmap of fixed size tells most other texts apart where they lie, so that texts are
     not shuffled; the join takes out the rest."""
@@ -192,27 +206,45 @@ def _suspect_sets(documents: DataFrame, suspects: DataFrame, words: int) -> Data
             digests = np.array([_digest(s) if len(s) else 0 for s in sets], np.int64)
             place = digests % FILTER_BITS
             hit = [k for k in np.flatnonzero(known.value[place // 8] >> (place % 8).astype(np.uint8) & 1) if len(sets[k])]
-            own = [pa.array([len(sets[k]) for k in hit], pa.int64()), *(pa.array([f(sets[k]).tobytes() for k in hit], pa.binary()) for f in (np.asarray, _group_counts))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(hit, pa.int64())), pa.array(digests[hit]), *own], ["id", "digest", "n_shingles", "shingles", "counts"])
+            own = [pa.array([len(sets[k]) for k in hit], pa.int64()), *(pa.array([f(sets[k]).tobytes() for k in hit], pa.binary()) for f in (np.asarray, _group_counts, _bands))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(hit, pa.int64())), pa.array(digests[hit]), *own], ["id", "digest", "n_shingles", "shingles", "counts", "bands"])
 
-    sets = documents.select("doc_id", "text").mapInArrow(keep, "id bigint, digest bigint, n_shingles bigint, shingles binary, counts binary")
+    sets = documents.select("doc_id", "text").mapInArrow(keep, "id bigint, digest bigint, n_shingles bigint, shingles binary, counts binary, bands binary")
     return sets.join(suspects, ["id", "digest"]).drop("digest").dropDuplicates(["id"])
 
 
+def _hashes(sets: DataFrame, column: str, percent: int | None = None) -> DataFrame:
+    """``hash`` and ``id``: the hashes in a column, or those that a similar set must share."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [np.frombuffer(h.as_buffer(), np.int64) for h in batch.column(column)]
+            if percent:
+                hashes = [h[: prefix_length(len(h), percent)] for h in hashes]
+            own = np.repeat(batch.column("id").to_numpy(), [len(h) for h in hashes])
+            if len(own):
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes)), pa.array(own)], ["hash", "id"])
+
+    return sets.select("id", column).mapInArrow(spread, "hash bigint, id bigint")
+
+
 def _sampled(met: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
-    """For each class, two of those that it meets in a hash and is not yet connected to.
+    """For each class, those that it meets most often of other components.
 
-    Each hash offers the two ends of an order of its classes, another one in each turn."""
+    Each hash offers the two ends of an order of its classes in each of its parts, others
+    in each turn, so that a class looks at a bounded number however many share a hash."""
     if components is None:
         marked = met.withColumn("component", F.col("id"))
     else:
         marked = met.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     one, draw = F.struct("id", "component"), F.xxhash64("id", F.lit(turn))
-    ends = marked.groupBy("hash").agg(F.min_by(one, draw).alias("low"), F.max_by(one, draw).alias("high"), F.min("component").alias("a"), F.max("component").alias("b"))
-    near = marked.join(ends.where("a < b").select("hash", "low", "high"), "hash").select("id", "component", F.explode(F.array("low", "high")).alias("end"))
+    ends = marked.groupBy("hash", F.pmod(draw, F.lit(PARTS)).alias("part")).agg(F.array(F.min_by(one, draw), F.max_by(one, draw)).alias("ends"), F.min("component").alias("a"), F.max("component").alias("b"))
+    ends = ends.groupBy("hash").agg(F.array_distinct(F.flatten(F.collect_list("ends"))).alias("ends"), F.min("a").alias("a"), F.max("b").alias("b"))
+    near = marked.join(ends.where("a < b").select("hash", "ends"), "hash").select("id", "component", F.explode("ends").alias("end"))
     near = near.where("component <> end.component").select("id", F.col("end.id").alias("end")).groupBy("id", "end").count()
-    near = near.groupBy("id").agg(F.max_by("end", F.struct("count", "end")).alias("most"), F.min_by("end", F.xxhash64("end", F.lit(turn))).alias("other"))
-    return near.select(F.explode(F.array_distinct(F.array("most", "other"))).alias("a"), F.col("id").alias("b"))
+    best = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("end", F.lit(turn)).alias("draw"), "end")), asc=False)
+    pairs = near.groupBy("id").agg(F.slice(best, 1, PARTNERS).alias("best")).select("id", F.explode("best.end").alias("end"))
+    return pairs.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
 
 
 def _boxes(points: DataFrame) -> DataFrame:
@@ -285,19 +317,13 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
 
     sets = stored(_suspect_sets(documents, suspects, words), "ngram-sets")
 
-    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for own, shingles in zip(batch.column("id"), batch.column("shingles")):
-                hashes = np.frombuffer(shingles.as_buffer(), np.int64)
-                hashes = hashes[: prefix_length(len(hashes), percent)]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(hashes), own.as_py()))], ["hash", "id"])
-
-    met = stored(sets.select("id", "shingles").mapInArrow(smallest, "hash bigint, id bigint"), "ngram-prefixes")
+    bands = stored(_hashes(sets, "bands"), "ngram-bands")
     links, components = None, None
     for turn in range(TURNS):
-        found = _verified(_sampled(met, components, turn), sets, percent)
+        found = _verified(_sampled(bands, components, turn), sets, percent)
         links = stored(found if links is None else links.unionByName(found), "ngram-links")
         components = connected_components(links)
+    met = stored(_hashes(sets, "shingles", percent), "ngram-prefixes")
     more = _verified(_left_over(met, sets, components, percent), sets, percent)
     components = connected_components(links.unionByName(more))
 
