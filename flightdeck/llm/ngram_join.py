@@ -49,6 +49,9 @@ SALTS = multipliers(BANDS * BAND, 19)
 #: Pieces of text whose n-grams travel together, and entries of a tree node.
 PACK, FAN = 16, 16
 
+#: Points of a component that are compared with those of another at a time.
+BLOCK = 256
+
 
 def _digest(shingles: np.ndarray) -> int:
     """The same for equal sets."""
@@ -265,7 +268,7 @@ def _left_over(met: DataFrame, sets: DataFrame, components: DataFrame, percent:
     """Pairs of different components that can be similar by their counts.
 
     Components that meet in a hash are compared by their boxes first, and only the members
-    of two that are close enough with each other."""
+    of two that are close enough with each other, in blocks."""
     components = components.withColumnRenamed("node", "id")
     own = F.coalesce("component", "id").alias("component")
     points = stored(sets.join(components, "id", "left").select("id", own, "n_shingles", "counts"), "ngram-points")
@@ -287,17 +290,45 @@ def _left_over(met: DataFrame, sets: DataFrame, components: DataFrame, percent:
         pairs = np.unique(np.sort(np.concatenate(found, 1), 0), axis=1)
         return pa.table({"low": pairs[0], "high": pairs[1]})
 
+    close = rows.select("bucket", "hash", "component", "n_shingles", "counts").groupBy("bucket").applyInArrow(search, "low bigint, high bigint").distinct()
+    close = stored(close, "ngram-close")
+
+    # The members of the smaller component are held against those of the larger one.
+    members = points.groupBy("component").agg(F.count("*").alias("members"))
+    one, other = (members.select(F.col("component").alias(c), F.struct("members", F.col("component").alias("name")).alias(f"{c}_size")) for c in ("low", "high"))
+    ends = close.join(one, "low").join(other, "high")
+    ends = ends.select(F.least("low_size", "high_size")["name"].alias("component"), F.greatest("low_size", "high_size")["name"].alias("target"))
+    asked = _blocks(points.join(ends, "component").drop("component").withColumnRenamed("target", "component"))
+    held = _blocks(points.join(ends.select(F.col("target").alias("component")).distinct(), "component"))
+    return _close_members(asked.withColumnRenamed("rows", "x").join(held.withColumnRenamed("rows", "y"), "component"), percent)
+
+
+def _blocks(points: DataFrame) -> DataFrame:
+    """``component`` and ``rows``: its points, about ``BLOCK`` of them in a row.
+
+    The key is one struct, so that the blocks of a large component are packed in many tasks."""
+    parts = points.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    block = F.struct("component", F.pmod(F.xxhash64("id"), "parts").alias("part")).alias("block")
+    packed = points.join(parts, "component").groupBy(block).agg(F.collect_list(F.struct("id", "n_shingles", "counts")).alias("rows"))
+    return packed.select("block.component", "rows")
+
+
+def _close_members(blocks: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of a point in ``x`` and one in ``y`` that can be similar by their counts."""
+
+    def unpack(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, sizes, counts = rows.values.flatten()
+        return ids.to_numpy(), sizes.to_numpy(), np.frombuffer(b"".join(counts.to_pylist()), np.int32).reshape(-1, GROUPS)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, GROUPS) for c in ("x", "y"))
-            able = np.minimum(x, y).sum(1, dtype=np.int64) * (100 + percent) >= percent * batch.column("n").to_numpy()
-            yield batch.select(["a", "b"]).filter(pa.array(able))
+            for x, y in zip(batch.column("x"), batch.column("y")):
+                (ids, sizes, counts), (others, other_sizes, other_counts) = unpack(x), unpack(y)
+                bound = np.stack([np.minimum(c, other_counts).sum(1, dtype=np.int64) for c in counts])
+                a, b = np.nonzero(bound * (100 + percent) >= percent * (sizes[:, None] + other_sizes))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(others[b])], ["a", "b"])
 
-    close = rows.select("bucket", "hash", "component", "n_shingles", "counts").groupBy("bucket").applyInArrow(search, "low bigint, high bigint").distinct()
-    low = points.select(F.col("component").alias("low"), F.col("id").alias("a"), F.col("counts").alias("x"), F.col("n_shingles").alias("m"))
-    high = points.select(F.col("component").alias("high"), F.col("id").alias("b"), F.col("counts").alias("y"), F.col("n_shingles").alias("n"))
-    members = stored(close, "ngram-close").join(low, "low").join(high, "high").where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent)
-    return members.select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("n")).mapInArrow(compare, "a bigint, b bigint")
+    return blocks.select("x", "y").mapInArrow(compare, "a bigint, b bigint")
 
 
 def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
