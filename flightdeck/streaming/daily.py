@@ -3,173 +3,131 @@ of delivered files, with revisions and a lateness limit.
 
 * A flight leg (date, carrier, flight number, origin, scheduled departure)
   counts once, through its current version: the latest ``received_at``, ties
-  to the larger arrival delay.  State is kept per leg, so a revision of a leg
-  delivered months later updates the right day.
+  to the larger arrival delay.
 * A row received more than ``lateness_days`` after midnight of its flight
-  date is not counted; it is tallied as dropped instead.
-* Per micro-batch the stateful step emits count *changes* per day and
-  carrier (a revision may move a leg from on-time to delayed).  The changes
-  are written under their batch id, replacing that batch's earlier output on
-  a replay, so restarts never double count.  The daily table is the sum of
-  the changes.
-* Leg state expires once the event-time watermark passes the lateness limit
-  of its day: after that no row for the leg can be counted any more.
+  date is not counted; it is tallied as dropped instead.  That depends on the
+  row alone, so files may arrive in any order and every row is in one of the two.
+
+Three tables under one folder hold the state: ``legs`` (current versions),
+``counts`` (flights per day and carrier) and ``dropped`` (rows that came too
+late).  A micro-batch merges its rows into the flight months that it touches
+and writes those months anew under its batch id; the highest batch id of a month
+is the current one.  A replayed batch starts from the batches before it and
+replaces its own output, so a restart never double counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flightdeck.functions import parse_flight_date
 from flightdeck.streaming.sources import flight_stream
 
 LEG_KEY = ["flight_date", "carrier", "flight_num", "origin", "crs_dep_hhmm"]
-DELTA_SCHEMA = (
-    "flight_date date, carrier string, d_flights long, d_cancelled long, d_delayed long, d_dropped long"
-)
-STATE_SCHEMA = "received_ns long, arr_delay double, has_arr boolean, cancelled int, delayed int"
-DAY_MS = 86_400_000
-
-
-def leg_rows(stream: DataFrame, lateness_days: int) -> DataFrame:
-    """Key, version order and counted values of each streamed row."""
+PARTITIONS = ["batch_id", "flight_month"]
+SCHEMAS = {
+    "legs": "flight_date date, carrier string, flight_num string, origin string, crs_dep_hhmm int, "
+    "version struct<received_at: timestamp, arr_delay: double, cancelled: int, delayed: int>, "
+    "batch_id long, flight_month string",
+    "counts": "flight_date date, carrier string, n_flights long, n_cancelled long, n_delayed long, "
+    "batch_id long, flight_month string",
+    "dropped": "flight_date date, carrier string, dropped_late long, batch_id long, flight_month string",
+}
+
+
+def leg_rows(rows: DataFrame, lateness_days: int) -> DataFrame:
+    """Key, version and lateness of each delivered row.  Versions compare by their
+    fields in order, nulls lowest."""
     date = parse_flight_date("FL_DATE")
     limit = F.unix_micros(date.cast("timestamp")) + F.lit(lateness_days * 86_400_000_000)
-    return stream.select(
+    return rows.select(
         date.alias("flight_date"),
         F.col("OP_UNIQUE_CARRIER").alias("carrier"),
-        F.col("OP_CARRIER_FL_NUM").alias("flight_num"),
+        F.col("OP_CARRIER_FL_NUM").cast("string").alias("flight_num"),
         F.col("ORIGIN").alias("origin"),
         F.col("CRS_DEP_TIME").cast("long").cast("int").alias("crs_dep_hhmm"),
-        "received_at",
-        F.col("ARR_DELAY_NEW").alias("arr_delay"),
-        F.coalesce(F.col("CANCELLED"), F.lit(0.0)).cast("int").alias("cancelled"),
-        F.when(F.col("ARR_DEL15") == 1, 1).otherwise(0).alias("delayed"),
+        F.struct(
+            F.col("received_at").cast("timestamp").alias("received_at"),
+            F.col("ARR_DELAY_NEW").cast("double").alias("arr_delay"),
+            F.coalesce(F.col("CANCELLED"), F.lit(0.0)).cast("int").alias("cancelled"),
+            F.when(F.col("ARR_DEL15") == 1, 1).otherwise(0).alias("delayed"),
+        ).alias("version"),
         (F.unix_micros("received_at") > limit).alias("is_late"),
+        F.date_format(date, "yyyy-MM").alias("flight_month"),
     ).filter(F.col("flight_date").isNotNull() & F.col("carrier").isNotNull())
 
 
-def _version_order(received_ns: int, arr: float | None, cancelled: int, delayed: int) -> tuple:
-    has = arr is not None and not pd.isna(arr)
-    return (received_ns, has, arr if has else 0.0, cancelled, delayed)
-
-
-def make_leg_update(lateness_days: int):
-    """The per-leg state function: keep the current version, emit changes."""
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        flight_date, carrier = key[0], key[1]
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        n_late = int(pdf["is_late"].sum())
-        live = pdf[~pdf["is_late"]]
-        old = state.get if state.exists else None
-        best = None
-        if old is not None:
-            best = _version_order(old[0], old[1] if old[2] else None, old[3], old[4])
-        for row in live.itertuples(index=False):
-            cand = _version_order(pd.Timestamp(row.received_at).value, row.arr_delay, int(row.cancelled),
-                                  int(row.delayed))
-            if best is None or cand > best:
-                best = cand
-        d_flights = d_cancelled = d_delayed = 0
-        if best is not None and (old is None or best != _version_order(old[0], old[1] if old[2] else None,
-                                                                          old[3], old[4])):
-            d_flights = 0 if old is not None else 1
-            d_cancelled = best[3] - (old[3] if old is not None else 0)
-            d_delayed = best[4] - (old[4] if old is not None else 0)
-            state.update((best[0], best[2] if best[1] else None, best[1], best[3], best[4]))
-        if state.exists:
-            expiry = int(pd.Timestamp(flight_date).value // 1_000_000) + (lateness_days + 1) * DAY_MS
-            wm = state.getCurrentWatermarkMs()
-            state.setTimeoutTimestamp(max(expiry, wm + 1))
-        if d_flights or d_cancelled or d_delayed or n_late:
-            yield pd.DataFrame(
-                [{
-                    "flight_date": flight_date,
-                    "carrier": carrier,
-                    "d_flights": d_flights,
-                    "d_cancelled": d_cancelled,
-                    "d_delayed": d_delayed,
-                    "d_dropped": n_late,
-                }]
-            )
-
-    return update
-
-
-def _write_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    return write
+def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{path}/{table}")
+
+
+def _write(rows: DataFrame, path: str, table: str, batch_id: int) -> None:
+    """Write one batch's part of a table, replacing what an earlier try left."""
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(f"{path}/{table}")
+
+
+def _current(rows: DataFrame, months: list[str] | None = None) -> DataFrame:
+    """The rows that the last batch of each month has written.  Only partition
+    values are collected, one pair for each month."""
+    if months is not None:
+        rows = rows.where(F.col("flight_month").isin(months))
+    last = rows.groupBy("flight_month").agg(F.max("batch_id").alias("batch_id")).collect()
+    return rows.where(F.concat_ws("/", "flight_month", "batch_id").isin([f"{r.flight_month}/{r.batch_id}" for r in last]))
+
+
+def merge_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Fold one micro-batch of ``leg_rows`` into the tables under ``path``."""
+    spark = batch.sparkSession
+    batch = batch.persist()
+    late = batch.where("is_late").groupBy("flight_month", "flight_date", "carrier")
+    _write(late.agg(F.count("*").alias("dropped_late")), path, "dropped", batch_id)
+
+    columns = ["flight_month", *LEG_KEY]
+    incoming = batch.where("NOT is_late").select(*columns, "version")
+    months = [r.flight_month for r in incoming.select("flight_month").distinct().collect()]
+    before = _current(_read(spark, path, "legs").where(F.col("batch_id") < batch_id), months)
+    legs = before.select(*columns, "version").unionByName(incoming).groupBy(*columns).agg(F.max("version").alias("version"))
+    _write(legs, path, "legs", batch_id)
+
+    merged = _read(spark, path, "legs").where(F.col("batch_id") == batch_id)
+    counts = merged.groupBy("flight_month", "flight_date", "carrier").agg(
+        F.count("*").alias("n_flights"),
+        F.sum("version.cancelled").alias("n_cancelled"),
+        F.sum("version.delayed").alias("n_delayed"),
+    )
+    _write(counts, path, "counts", batch_id)
+    batch.unpersist()
 
 
 def run_daily_carrier_delays(
     spark: SparkSession,
     folders: list[str],
-    changes_path: str,
+    path: str,
     checkpoint: str,
     lateness_days: int = 50,
-    watermark_delay: str = "50 days",
     max_files_per_trigger: int = 1,
 ) -> None:
-    """Process every delivered file not yet seen and append the count changes
-    to ``changes_path``."""
-    rows = leg_rows(flight_stream(spark, folders, max_files_per_trigger), lateness_days)
-    changes = (
-        rows.withWatermark("received_at", watermark_delay)
-        .groupBy(*LEG_KEY)
-        .applyInPandasWithState(
-            make_leg_update(lateness_days),
-            DELTA_SCHEMA,
-            STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+    """Merge every delivered file not yet seen into the tables under ``path``."""
+    for table, schema in SCHEMAS.items():  # so that the first batch finds them
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(*PARTITIONS).parquet(f"{path}/{table}")
     query = (
-        changes.writeStream.foreachBatch(_write_batch(changes_path))
+        leg_rows(flight_stream(spark, folders, max_files_per_trigger), lateness_days)
+        .writeStream.foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, path))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-def daily_carrier_delays(changes: DataFrame) -> DataFrame:
-    """The daily table: the count changes summed per day and carrier."""
-    per = changes.groupBy("flight_date", "carrier").agg(
-        F.sum("d_flights").alias("n_flights"),
-        F.sum("d_cancelled").alias("n_cancelled"),
-        F.sum("d_delayed").alias("n_delayed"),
-        F.sum("d_dropped").alias("dropped_late"),
-    )
+def read_daily_carrier_delays(spark: SparkSession, path: str) -> DataFrame:
+    """The daily table: one row per flight date and carrier with any row."""
+    counts = _current(_read(spark, path, "counts")).drop(*PARTITIONS)
+    dropped = _read(spark, path, "dropped").groupBy("flight_date", "carrier").agg(F.sum("dropped_late").alias("dropped_late"))
+    both = counts.join(dropped, ["flight_date", "carrier"], "full")
+    both = both.fillna(0, ["n_flights", "n_cancelled", "n_delayed", "dropped_late"])
     operated = F.col("n_flights") - F.col("n_cancelled")
-    return per.select(
-        "flight_date",
-        "carrier",
-        F.col("n_flights").cast("long").alias("n_flights"),
-        F.col("n_cancelled").cast("long").alias("n_cancelled"),
-        F.col("n_delayed").cast("long").alias("n_delayed"),
-        F.when(operated != 0, F.col("n_delayed") / operated * 100.0).alias("delay_rate"),
-        F.col("dropped_late").cast("long").alias("dropped_late"),
-    )
-
-
-def read_daily_carrier_delays(spark: SparkSession, changes_path: str) -> DataFrame:
-    return daily_carrier_delays(spark.read.parquet(changes_path))
+    rate = F.when(operated != 0, F.col("n_delayed") / operated * 100.0)
+    return both.select("flight_date", "carrier", "n_flights", "n_cancelled", "n_delayed", rate.alias("delay_rate"), "dropped_late")
