@@ -22,6 +22,9 @@ from flightdeck.llm.words import map_texts, text_bytes
 #: and letter of the alphabets.
 EXCERPTS, EXCERPT_CHARS = 160, 250
 
+#: Parts of a language that excerpts are chosen in before they are chosen from all.
+PARTS = 16
+
 #: A parse starts anew after so many symbols, so that long texts parse side by side.
 RUN = 256
 
@@ -147,14 +150,18 @@ def fit_languages(documents: DataFrame, excerpts: int = EXCERPTS, chars: int = E
     """Learn from ``text`` and ``lang`` of the documents in which neither is null.
 
     Each language gives ``excerpts`` excerpts at most, from the texts with the
-    smallest hashes, each from a place that the hash names."""
+    smallest hashes, each from a place that the hash names.  They are chosen in parts
+    of each language first, so that a frequent language isn't ranked in one task."""
     place = F.xxhash64("text")
     room = F.greatest(F.length("text") - chars, F.lit(0)) + 1
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", "excerpt"))
+    part_rank, rank = (F.row_number().over(Window.partitionBy(*by).orderBy("h", "excerpt")) for by in (["lang", "part"], ["lang"]))
     found = (
         documents.where("lang is not null and text is not null and text rlike '\\\\p{L}'")
         .select("lang", place.alias("h"), F.lower(F.substring("text", F.pmod(place, room).cast("int") + 1, F.lit(chars))).alias("excerpt"))
         .distinct()
+        .withColumn("part", F.pmod("h", F.lit(PARTS)))
+        .withColumn("rank", part_rank)
+        .where(F.col("rank") <= excerpts)
         .withColumn("rank", rank)
         .where(F.col("rank") <= excerpts)
         .select("lang", "excerpt")
