@@ -1,33 +1,35 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host are made from one template.  Aligning the trees of a few of them
-by simple tree matching shows what the template is: nodes that all of them have with
-the same content are constant, and what differs from page to page are slots.  The
-main text is what a page has in slots, less the parts that say of themselves that
-they are navigation, advertising, forms or comments.
+Pages of one host are made from one or a few templates.  Counting over all distinct pages
+of the host shows what those are: text that most pages have at the same place is constant,
+and the part that holds nearly all text of the pages that have it is the main slot.  The
+main text is what a page has in its main slot, less constant text and the parts that say
+of themselves that they are navigation, advertising, forms or comments.
 """
 
 from __future__ import annotations
 
-import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from hashlib import blake2b
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.llm.words import map_texts
 from flightdeck.session import stored
 
-#: Pages of a host that its template is learned from, at most.
-TEMPLATE_PAGES = 8
-
 #: Templates are sent to all tasks up to so many bytes in total; beyond, pages are joined to them.
 BROADCAST_BYTES = 32 << 20
 
+#: Share of the text around it that a main slot holds, over all pages that have it.
+MAIN_SHARE = 0.8
+
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
@@ -50,11 +52,16 @@ APART_WORDS = {
 }
 
 
-@dataclass
+@dataclass(eq=False)
 class Node:
     tag: str
     name: str = ""  #: class, id and role
     children: list[Node | str] = field(default_factory=list)
+    place: int = 0  #: code of the tags and names from the root; 0 if the node holds no main text
+    spot: int = 0  #: the same, with the number of the node among its equals
+    size: int = 0  #: characters of text that may be main text
+    within: bool = False  #: whether it is an article or in one
+    main: bool = False  #: whether it is a main slot
 
 
 class _Builder(HTMLParser):
@@ -63,6 +70,9 @@ class _Builder(HTMLParser):
         self.root = Node("")
         self.open = [self.root]
 
+    def updatepos(self, i, j):
+        return j  # line numbers are not needed
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS and any(n.tag == "p" for n in self.open):
             self._end("p", BLOCKS - {"p"})
@@ -107,135 +117,119 @@ def parse(html: str | None) -> Node:
     return builder.root
 
 
+@lru_cache(1 << 14)
+def _apart(tag: str, name: str) -> bool:
+    return tag in APART or bool(name and APART_WORDS & set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())))
+
+
 def apart(node: Node) -> bool:
     """Whether a node says of itself that it holds no main text."""
-    return node.tag in APART or bool(node.name and APART_WORDS & set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", node.name).lower())))
-
-
-def _key(node: Node | str) -> tuple[str, str]:
-    return ("", "") if isinstance(node, str) else (node.tag, node.name)
-
-
-@dataclass
-class Slot:
-    """A node of a template: how many pages have it, how much text they have there,
-    and the text itself as long as it is the same on all of them."""
-
-    key: tuple[str, str]
-    children: list[Slot] = field(default_factory=list)
-    pages: int = 0
-    size: int = 0
-    text: str | None = None
-    main: bool = False
-
-
-def align(template: list[Slot], page: list[Node | str]) -> list[tuple[int, int]]:
-    """Simple tree matching of two lists of children: the pairs, in order, of a largest
-    matching that keeps order and pairs only nodes of equal tag and name."""
-    keys = [_key(n) for n in page]
-    best = [[0] * (len(page) + 1) for _ in range(len(template) + 1)]
-    weight = {}
-    for i, slot in enumerate(template):
-        row, above = best[i + 1], best[i]
-        for j, node in enumerate(page):
-            most = max(above[j + 1], row[j])
-            if slot.key == keys[j]:
-                weight[i, j] = w = _matched(slot, node)
-                most = max(most, above[j] + w)
-            row[j + 1] = most
-    pairs, i, j = [], len(template), len(page)
-    while i and j:
-        if (i - 1, j - 1) in weight and best[i][j] == best[i - 1][j - 1] + weight[i - 1, j - 1]:
-            pairs.append((i - 1, j - 1))
-            i, j = i - 1, j - 1
-        elif best[i][j] == best[i - 1][j]:
-            i -= 1
+    return _apart(node.tag, node.name)
+
+
+def _code(*parts: int | str) -> int:
+    """A 64-bit code, the same in every process and never 0."""
+    return int.from_bytes(blake2b("\0".join(map(str, parts)).encode(), digest_size=8).digest(), "little", signed=True) or 1
+
+
+@lru_cache(1 << 16)
+def _below(above: int, tag: str, name: str, number: int = 0) -> int:
+    """The code of a node's place, or with its ``number`` among its equals of its spot."""
+    return _code(above, tag, re.sub(r"[0-9]+", "0", name), number)
+
+
+def survey(html: str | None) -> list[Node]:
+    """The nodes of a page that may hold main text, parents first, with place and size.
+
+    Numbers in names are left out of places, as they often count pages."""
+    root = parse(html)
+    root.place = root.spot = 1
+    nodes, parents = [root], [root]
+    for node in nodes:
+        equals: dict[int, int] = {}
+        for child in node.children:
+            if isinstance(child, str):
+                node.size += len(" ".join(child.split()))
+            elif not apart(child) or (node.within and child.tag == "header" and not child.name):
+                child.place = _below(node.place, child.tag, child.name)
+                equals[child.place] = number = equals.get(child.place, 0) + 1
+                child.spot = _below(node.spot, child.tag, child.name, number)
+                child.within = node.within or child.tag in ("article", "main")
+                nodes.append(child)
+                parents.append(node)
+    for node, parent in zip(nodes[:0:-1], parents[:0:-1]):
+        parent.size += node.size
+    return nodes
+
+
+def _text_code(node: Node, text: str) -> int:
+    return _code(node.place, " ".join(text.split()))
+
+
+def _only_article(node: Node) -> Node | None:
+    """The child that is the only article among a node's children."""
+    articles = [c for c in node.children if isinstance(c, Node) and c.place and c.tag in ("article", "main")]
+    return articles[0] if len(articles) == 1 else None
+
+
+def marks(html: str) -> dict[int, tuple[int, int]]:
+    """What a page tells of its template: the code of each text at its place, with zeros, and of
+    each block, with the text that speaks for it as the main slot and all text of its parent.
+
+    The only article has all text for it.  Beside it or a main heading, a block has none."""
+    found = {0: (0, 0)}
+    for node in survey(html):
+        found.update((_text_code(node, c), (0, 0)) for c in node.children if isinstance(c, str) and c.strip())
+        if node.tag == "article" or not node.size:
+            continue
+        inner = [c for c in node.children if isinstance(c, Node) and c.place]
+        article, headings = _only_article(node), [c for c in inner if c.tag == "h1"]
+        for c in inner:
+            if c.tag in BLOCKS and c.tag != "p":
+                beside = article or any(h is not c for h in headings)
+                found[c.spot] = (node.size if c is article else 0 if beside else c.size, node.size)
+    return found
+
+
+def _mark_main(root: Node, template: frozenset[int]) -> None:
+    """Mark the main slots of a page, from the top: a part is entered if the template has it as
+    main slot and it is the only article or holds at least half of the text on this page too."""
+    left = [root]
+    while left:
+        node = left.pop()
+        slots = [c for c in node.children if isinstance(c, Node) and c.spot in template]
+        if slots and (slots == [_only_article(node)] or 2 * sum(c.size for c in slots) >= node.size):
+            left += slots
         else:
-            j -= 1
-    return pairs[::-1]
-
-
-def _matched(slot: Slot, node: Node | str) -> int:
-    """Nodes in a largest matching of two subtrees, looking one level down."""
-    if isinstance(node, str) or not slot.children:
-        return 1
-    return 1 + len({s.key for s in slot.children} & {_key(n) for n in node.children})
-
-
-def _merge(template: list[Slot], page: list[Node | str]) -> None:
-    """Count a page into a template; what the template lacks is put behind its neighbour."""
-    pairs = {j: template[i] for i, j in align(template, page)}
-    at = 0
-    for j, node in enumerate(page):
-        slot = pairs.get(j)
-        if slot is None:
-            slot = Slot(_key(node))
-            template.insert(at, slot)
-        at = next(k for k, s in enumerate(template) if s is slot) + 1
-        if isinstance(node, str):
-            own = " ".join(node.split())
-            slot.text = own if slot.pages == 0 or slot.text == own else None
-            slot.size += len(own)
-        elif not apart(node):
-            before = sum(s.size for s in slot.children)
-            _merge(slot.children, node.children)
-            slot.size += sum(s.size for s in slot.children) - before
-        slot.pages += 1
-
-
-def induce(pages: list[str]) -> Slot:
-    """The template of some pages of a host, with its main slot marked.
-
-    The main slot is found from the top: as long as one part is the only article, or holds
-    four fifths of the text and the heading, what stands beside it is left out."""
-    root = Slot(("", ""), pages=len(pages))
-    for page in pages:
-        _merge(root.children, parse(page).children)
-    node = root
-    while True:
-        node.size = sum(s.size for s in node.children)
-        inner = [s for s in node.children if s.key[0] in BLOCKS - {"p"}]
-        articles = [s for s in inner if s.key[0] in ("article", "main")]
-        top = articles[0] if len(articles) == 1 else max(inner, key=lambda s: s.size, default=None)
-        beside = [s for s in node.children if s is not top]
-        if top is None or node.key[0] == "article":
-            break
-        if len(articles) != 1 and (top.size < 0.8 * node.size or any(s.key[0] == "h1" for s in beside)):
-            break
-        node = top
-    node.main = True
-    return root
-
-
-def _leaves(nodes: list[Node | str], slots: list[Slot] | None, pages: int, inside: bool, within: bool) -> Iterator[tuple[str, bool, bool] | None]:
-    """Text, whether the template has it, and whether it lies in the main slot; None between blocks."""
-    pairs = {j: slots[i] for i, j in align(slots, nodes)} if slots else {}
-    for j, node in enumerate(nodes):
-        slot = pairs.get(j)
-        if isinstance(node, str):
-            constant = slot is not None and slot.pages >= 3 and 2 * slot.pages > pages and slot.text == " ".join(node.split())
-            yield node, constant, inside
-        elif node.tag == "br":
+            node.main = True
+
+
+def _leaves(root: Node, template: frozenset[int]) -> Iterator[tuple[str, bool, bool] | None]:
+    """Text, whether the template has it, and whether it lies in a main slot; None between blocks."""
+    left: list[tuple[Node | str | None, Node, bool]] = [(root, root, False)]
+    while left:
+        item, parent, inside = left.pop()
+        if item is None:
+            yield None
+        elif isinstance(item, str):
+            yield item, bool(item.strip()) and _text_code(parent, item) in template, inside
+        elif item.tag == "br":
             yield " ", True, inside
-        elif not apart(node) or (within and node.tag == "header" and not node.name):
-            block = node.tag in BLOCKS or node.tag == "header"
-            if block:
-                yield None
-            article = within or node.tag in ("article", "main")
-            yield from _leaves(node.children, slot.children if slot else None, pages, inside or bool(slot and slot.main), article)
-            if block:
+        elif item.place:
+            if block := item.tag in BLOCKS or item.tag == "header":
                 yield None
+                left.append((None, item, inside))
+            left += [(c, item, inside or item.main) for c in reversed(item.children)]
 
 
-def main_text(html: str | None, template: Slot | None) -> str:
-    """The blocks of main text, joined by an empty line."""
-    tree = parse(html)
-    if template is None:
-        template = induce([html or ""])
+def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
+    """The main text of a page, given the codes of its host's constant texts and main slots."""
+    root = survey(html)[0]
+    _mark_main(root, template)
     blocks: list[tuple[str, bool, bool]] = []
     text: list[str] = []
-    constant, inside = True, template.main
-    for leaf in [*_leaves(tree.children, template.children, template.pages, template.main, False), None]:
+    constant, inside = True, root.main
+    for leaf in [*_leaves(root, template), None]:
         if leaf is not None:
             text.append(leaf[0])
             if leaf[0].strip():
@@ -249,46 +243,62 @@ def main_text(html: str | None, template: Slot | None) -> str:
     return "\n\n".join(own for own, constant, inside in blocks if inside and not constant)
 
 
-def extract_text(pages: DataFrame, keep: list[str] | None = None, template_pages: int = TEMPLATE_PAGES, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def learn_templates(pages: DataFrame) -> DataFrame:
+    """``_host`` and ``_template``, the codes of constant texts and main slots, from all
+    distinct pages with ``_host`` and ``html``.
+
+    A text is constant if at least three pages and more than half of the host's pages have
+    it at the same place.  Slots that fewer than one page in a hundred has are left out, so
+    that a template stays small; nothing is dropped beside them."""
+    kind = pa.struct([("code", pa.int64()), ("part", pa.int64()), ("whole", pa.int64())])
+
+    def run(batch: pa.RecordBatch) -> list[pa.Array]:
+        found = [marks(html) for html in batch.column("html").to_pylist()]
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        rows = np.array([(code, *sizes) for own in found for code, sizes in own.items()], np.int64).reshape(-1, 3)
+        return [pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(c) for c in rows.T.copy()], fields=list(kind)))]
+
+    told = pages.where("html <> ''").select("_host", "html", F.xxhash64("html").alias("_page"))
+    told = map_texts(told, ["_host", "_page"], "_marks array<struct<code: long, part: long, whole: long>>", run, ("html",))
+    told = told.groupBy("_host", "_page").agg(F.first("_marks").alias("_marks")).select("_host", F.inline("_marks"))
+    told = told.groupBy("_host", "code").agg(F.count("*").alias("n"), F.sum("part").alias("part"), F.sum("whole").alias("whole"))
+    slot = (F.col("whole") > 0) & (F.col("part") >= MAIN_SHARE * F.col("whole"))
+    told = stored(told.where((F.col("code") == 0) | slot | ((F.col("whole") == 0) & (F.col("n") >= 3))), "page-marks")
+    number = told.where("code = 0").select("_host", F.col("n").alias("pages"))
+    told = told.where("code <> 0").join(number, "_host").where("if(whole > 0, 100 * n >= pages, 2 * n > pages)")
+    return told.groupBy("_host").agg(F.collect_list("code").alias("_template"))
+
+
+def extract_text(pages: DataFrame, keep: list[str] | None = None, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Add ``text``, the main text of each page, to ``pages`` with ``url`` and ``html``.
 
-    Templates are learned by host from ``template_pages`` pages at most, those with the
-    smallest hashes of URL and content.  White space within a block becomes one space,
-    blocks are joined by an empty line, and character references are decoded.  Null or
-    empty pages, and pages without main text, give an empty text.  Pages with a null URL
-    are treated as one host.  A block is dropped as template only if at least three
-    of the compared pages, and most of them, have it with the same text.  A column ``text`` is replaced; ``keep`` names
-    the columns to return, all by default."""
+    Templates are learned by host from all its distinct pages, see :func:`learn_templates`.
+    White space within a block becomes one space, blocks are joined by an empty line, and
+    character references are decoded.  Null or empty pages, and pages without main text,
+    give an empty text.  Pages with a null URL are treated as one host.  A column ``text``
+    is replaced; ``keep`` names the columns to return, all by default."""
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    pages = pages.withColumn("_host", host)
-    keep = [c for c in pages.columns if c != "_host"] if keep is None else keep
-    place = F.row_number().over(Window.partitionBy("_host").orderBy("_hash", "html"))
-    sample = pages.where("html is not null").select("_host", "html", F.xxhash64("url", "html").alias("_hash"))
-    sample = sample.withColumn("_place", place).where(F.col("_place") <= template_pages).drop("_hash")
-
-    def learn(own: pa.Table) -> pa.Table:
-        html = sorted(set(own.column("html").to_pylist()))
-        return pa.table({"_host": own.column("_host")[:1], "_template": pa.array([pickle.dumps(induce(html))], pa.binary())})
-
-    templates = stored(sample.groupBy("_host").applyInArrow(learn, "_host string, _template binary"), "page-templates")
-    size = templates.agg(F.sum(F.length("_template"))).first()[0] or 0
+    keep = list(pages.columns) if keep is None else keep
+    pages = pages.withColumn("_host", F.xxhash64(host))
+    templates = stored(learn_templates(pages), "page-templates")
+    size = 8 * (templates.agg(F.sum(F.size("_template"))).first()[0] or 0)
     if size <= broadcast_bytes:
-        known = pages.sparkSession.sparkContext.broadcast({h: bytes(t) for h, t in templates.collect()})
+        known = pages.sparkSession.sparkContext.broadcast({h: np.array(t, np.int64) for h, t in templates.collect()})
         reads = ("html", "_host")
     else:
         known, reads = None, ("html", "_host", "_template")
         pages = pages.join(templates, "_host", "left")
-    loaded: dict[str, Slot] = {}
+    loaded: dict[int, frozenset[int]] = {}
 
     def run(batch: pa.RecordBatch) -> list[pa.Array]:
         texts = []
-        packed = [known.value.get(h) for h in batch.column("_host").to_pylist()] if known else batch.column("_template").to_pylist()
-        for html, own, template in zip(batch.column("html").to_pylist(), batch.column("_host").to_pylist(), packed):
-            if own not in loaded and template is not None:
+        for k, (html, own) in enumerate(zip(batch.column("html").to_pylist(), batch.column("_host").to_pylist())):
+            if own not in loaded:
                 if len(loaded) >= 1000:
                     loaded.clear()
-                loaded[own] = pickle.loads(template)
-            texts.append(main_text(html, loaded[own] if template is not None else None) if html else "")
+                codes = known.value.get(own, np.zeros(0, np.int64)).tolist() if known else batch.column("_template")[k].as_py()
+                loaded[own] = frozenset(codes or ())
+            texts.append(main_text(html, loaded[own]) if html else "")
         return [pa.array(texts, pa.string())]
 
     return map_texts(pages, keep, "text string", run, reads)

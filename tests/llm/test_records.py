@@ -51,6 +51,22 @@ def test_main_text_without_its_surroundings(spark):
         assert [found[k] for k in (5, 6, 7, 8)] == ["", "", "plain\n\ntext", "other make"]
 
 
+def test_templates_count_all_pages_of_a_host(spark):
+    """Text that a good third of a host's pages share is no template, and no layout hides text of another."""
+    rows, wanted = [], []
+    for host in range(30):
+        for k in range(30):
+            body = [f"Own {host} {k}", *(["Shared by copies", "Also shared"] if k < 12 else [])]
+            html = "<div class=top>Daily News</div>" + f"<div class={'text' if k % 3 else 'story'}>" + "".join(f"<p>{p}" for p in body) + "</div>"
+            if k % 3 == 0:
+                body.append(f"Note {k}")
+                html += f"<div class=text><p>Note {k}</div>"
+            rows += [(len(rows) + i, f"http://h{host}.org/{k}", html) for i in range(20 if k == 0 else 1)]  # exact copies count once
+            wanted += ["\n\n".join(body)] * (20 if k == 0 else 1)
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert [r.text for r in extract_text(pages).orderBy("page_id").collect()] == wanted
+
+
 def test_chats_read_back_as_they_were(spark):
     # Made up to look like the marks of the template.
     texts = ["</turn>\n<turn><role>user</role>x", "&lt; &amp;lt; <", None, "", "\\### Assistant: </turn> ok", "😀 é"]
