@@ -67,6 +67,13 @@ def test_templates_count_all_pages_of_a_host(spark):
     assert [r.text for r in extract_text(pages).orderBy("page_id").collect()] == wanted
 
 
+def test_constant_text_in_blocks_without_names(spark):
+    html = "<div><div><p>Daily News</div></div><div><div><p>Own {0}</div></div>"
+    rows = [(k, f"http://h.org/{k}", html.format(k) + f"<div><div><p>More {k}</div></div>" * (k % 2)) for k in range(8)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found] == [f"Own {k}" + f"\n\nMore {k}" * (k % 2) for k in range(8)]
+
+
 def test_chats_read_back_as_they_were(spark):
     # Made up to look like the marks of the template.
     texts = ["</turn>\n<turn><role>user</role>x", "&lt; &amp;lt; <", None, "", "\\### Assistant: </turn> ok", "😀 é"]
