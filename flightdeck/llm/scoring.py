@@ -91,9 +91,7 @@ def _questions(block: Block, learn: np.ndarray, buckets: int) -> Iterator[tuple]
         cuts = np.searchsorted(known, _bounds(buckets))
         for k, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(known)])):
             if b > a:
-                # Within a bucket, 32 bits tell pairs apart well enough for an estimate.
-                keys = known[a:b] if kind == 0 else known[a:b].astype(np.uint32)
-                yield block.name(), kind, k, keys.tobytes(), counts[a:b].tobytes()
+                yield block.name(), kind, k, known[a:b].tobytes(), counts[a:b].tobytes()
 
 
 def _bounds(buckets: int) -> np.ndarray:
@@ -104,18 +102,14 @@ _QUESTION = "block bigint, kind int, bucket int, keys binary, counts binary"
 _ANSWER = "block bigint, kind int, bucket int, counts binary, tokens bigint, distinct bigint, once bigint, twice bigint"
 
 
-#: Counts of words are exact; those of pairs serve an estimate.
-_COUNTS = (np.int64, np.float32)
-
-
 def _answer(rows: pa.Table) -> pa.Table:
     """For each block the counts in the whole corpus, and figures about the bucket."""
-    keys = [np.frombuffer(k, np.uint32 if kind.as_py() else np.uint64) for k, kind in zip(rows.column("keys").to_pylist(), rows.column("kind"))]
+    keys = [np.frombuffer(k, np.uint64) for k in rows.column("keys").to_pylist()]
     counts = [np.frombuffer(c, np.uint32) for c in rows.column("counts").to_pylist()]
     known, number = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(number, np.concatenate(counts), minlength=len(known)).astype(np.int64)
     ends = np.cumsum([len(k) for k in keys])
-    answers = [total[number[e - len(k) : e]].astype(_COUNTS[rows.column("kind")[0].as_py()]).tobytes() for k, e in zip(keys, ends)]
+    answers = [total[number[e - len(k) : e]].tobytes() for k, e in zip(keys, ends)]
     figures = [[int(x)] + [0] * (len(keys) - 1) for x in (total.sum(), (total > 0).sum(), (total == 1).sum(), (total == 2).sum())]
     columns = [rows.column("block"), rows.column("kind"), rows.column("bucket"), pa.array(answers, pa.binary()), *(pa.array(f, pa.int64()) for f in figures)]
     return pa.table(columns, [c.split()[0] for c in _ANSWER.split(", ")])
@@ -168,7 +162,7 @@ def _scores(rows: pa.Table, corpus: Corpus, followed: float) -> pa.Table:
     for kind, hashes in enumerate((block.tokens, block.pairs()[1])):
         counts = [c for k, _, _, c in parts if k == kind]
         own, order = np.unique(hashes, return_inverse=True)
-        total = np.frombuffer(b"".join(counts), _COUNTS[kind])
+        total = np.frombuffer(b"".join(counts), np.int64)
         if len(total) != len(own):
             raise ValueError("a block of texts changed between two reads: store the documents before they are scored")
         found.append(total[order].astype(np.float64))

@@ -16,7 +16,7 @@ from flightdeck.llm.language import fit_languages, identify_language, suffix_aut
 from flightdeck.llm.mixing import mix_sources, source_targets
 from flightdeck.llm.ngram_join import drop_similar, similar_documents
 from flightdeck.llm.quality import FactorisationMachine, fit_quality, score_quality
-from flightdeck.llm.scoring import score_texts
+from flightdeck.llm.scoring import Block, _answer, _questions, _rows, score_texts
 from flightdeck.llm.words import ALPHANUMERIC, split_words
 
 ODD = [None, "", "  \t\n", "One", "one two", "É Ü! x-y 12", "a\x00b c", "word " * 3000, "    z"]
@@ -145,6 +145,15 @@ def test_scores_match_a_plain_model(spark):
         assert math.isclose(rows[k].score, wanted, rel_tol=1e-6)
 
 
+def test_counts_of_many_word_pairs_are_exact():
+    words = np.random.default_rng(15).integers(0, 1000, 400_000).astype(np.uint64)
+    block = Block(np.zeros(1, np.int64), np.array([len(words)]), words)
+    asked = [row for row in _questions(block, np.ones(1, bool), 1) if row[1] == 1]
+    counts = np.frombuffer(_answer(pa.Table.from_batches(_rows(asked))).column("counts")[0].as_py(), np.int64)
+    wanted = np.unique(words[:-1] * np.uint64(1000) + words[1:], return_counts=True)[1]
+    assert sorted(counts.tolist()) == sorted(wanted.tolist())
+
+
 def test_similar_documents_match_all_pairs(spark):
     rng = random.Random(11)
     texts = list(ODD)
