@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flightdeck.llm.decontaminate import mark_overlaps
 from flightdeck.llm.html import extract_text
 from flightdeck.llm.language import fit_languages, identify_language
-from flightdeck.llm.mixing import mix_sources
+from flightdeck.llm.mixing import plan_mix
 from flightdeck.llm.ngram_join import similar_documents
 from flightdeck.llm.quality import fit_quality, score_quality
 from flightdeck.llm.scoring import score_texts
@@ -81,7 +81,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
-    return mix_sources(table(spark, data_dir, "documents"))
+    return plan_mix(table(spark, data_dir, "documents"))
 
 
 def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:

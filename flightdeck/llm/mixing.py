@@ -72,10 +72,33 @@ def _running_total(rows: DataFrame, value: str, by: list[str], bucket: str, orde
     return left.join(right, condition).select("l.*", "_ahead").withColumn(name, F.col("_ahead") + F.sum(value).over(within)).drop("_ahead")
 
 
+def _with_key(documents: DataFrame) -> DataFrame:
+    """Add ``_text`` and ``_row``, hashes that tell rows apart by text, and by id and source."""
+    parts = [p for c in ("doc_id", "source") for p in (F.col(c).isNull(), F.col(c))]
+    return documents.withColumns({"_text": F.xxhash64("text"), "_row": F.xxhash64(*parts)})
+
+
 def mix_sources(
     documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET, repeats: int = REPEATS, ranges: int = RANGES, seed: int = 1
 ) -> DataFrame:
-    """Return ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``.
+    """The documents of the mix, with all their columns and ``passes``, how often the mix has each.
+
+    See :func:`plan_mix` for the choice.  Documents that it leaves out, and those without
+    words, are not returned.  Rows with equal id, source and text are interchangeable."""
+    key = ["_text", "_row"]
+    chosen = _planned(documents, weights, budget, repeats, ranges, seed).where("taken > 0")
+    chosen = chosen.select(*key, (F.col("taken") / F.col("size")).cast("int").alias("passes"))
+    chosen = chosen.withColumn("_nth", F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("passes"))))
+    rows = _with_key(documents.drop("passes")).withColumn("_nth", F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
+    return rows.join(chosen, [*key, "_nth"]).drop(*key, "_nth")
+
+
+def plan_mix(
+    documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET, repeats: int = REPEATS, ranges: int = RANGES, seed: int = 1
+) -> DataFrame:
+    """How many words a mix takes of each document.
+
+    The columns are ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``.
 
     ``size`` is the number of words, ``target`` the words that the mix wants of the
     document's source (see :func:`source_targets`) and ``taken`` the words that it
@@ -85,7 +108,11 @@ def mix_sources(
     ``doc_id`` and the size, with ``seed``; equal rows are interchangeable, and
     reruns agree.  Null texts have size 0, null sources form one source, and an
     empty table gives an empty result."""
-    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    return _planned(documents, weights, budget, repeats, ranges, seed).drop("_text", "_row")
+
+
+def _planned(documents: DataFrame, weights: tuple[float, ...], budget: float, repeats: int, ranges: int, seed: int) -> DataFrame:
+    sized = stored(_with_key(documents).select("doc_id", "source", "_text", "_row", word_count(F.col("text")).alias("size")), "mix-sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget, repeats)
     queue = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
     queue = queue.withColumn("range", F.pmod(F.shiftright("draw", 40), F.lit(ranges)))
@@ -98,7 +125,7 @@ def mix_sources(
     taken = turns[0]
     for turn in turns[1:]:
         taken += turn
-    return queue.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return queue.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), "_text", "_row")
 
 
 def _cut(queue: DataFrame, finish: Callable[[Column], Column], targets: DataFrame, repeats: int, ranges: int) -> float:

@@ -44,5 +44,5 @@ def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """How many words the training mix takes from each document."""
+    """The documents of the training mix, and in ``passes`` how often it has each."""
     return mix_sources(docs)

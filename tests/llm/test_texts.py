@@ -10,10 +10,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from flightdeck.llm.decontaminate import decontaminate, mark_overlaps
 from flightdeck.llm.language import fit_languages, identify_language, suffix_automaton
-from flightdeck.llm.mixing import mix_sources, source_targets
+from flightdeck.llm.mixing import mix_sources, plan_mix, source_targets
 from flightdeck.llm.ngram_join import drop_similar, similar_documents
 from flightdeck.llm.quality import FactorisationMachine, fit_quality, score_quality
 from flightdeck.llm.scoring import Block, _answer, _questions, _rows, score_texts
@@ -194,12 +195,24 @@ def test_mix_takes_what_the_targets_ask(spark):
     rng = random.Random(13)
     texts = [*ODD, *("w " * rng.randint(1, 40) for _ in range(600))]
     docs = documents(spark, texts, source={k: [None, "a", "b", "b", "b"][k % 5] for k in range(len(texts))})
-    rows = mix_sources(docs).collect()
+    rows = plan_mix(docs).collect()
     assert sorted((r.doc_id, r.size) for r in rows) == [(k, len(re.findall(r"[^\x20\x09-\x0D]+", t or ""))) for k, t in enumerate(texts)]
     assert all(r.taken in (0, r.size, 2 * r.size) for r in rows)
     for source in {r.source for r in rows}:
         own = [r for r in rows if r.source == source]
         assert abs(sum(r.taken for r in own) - own[0].target) <= 3001
-    assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, mix_sources(docs).collect()), key=str)
-    assert mix_sources(docs.limit(0)).count() == 0
+    assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, plan_mix(docs).collect()), key=str)
+    assert plan_mix(docs.limit(0)).count() == 0
+
+
+def test_mix_has_the_chosen_documents(spark):
+    texts = [*ODD, *(f"w{k} " * (k % 40) for k in range(600)), "twin text", "twin text"]
+    docs = documents(spark, texts, source={k: [None, "a", "b", "b", "b"][k % 5] for k in range(len(texts))})
+    docs = docs.withColumn("doc_id", F.expr("if(doc_id % 7 = 0, null, doc_id)"))
+    rows = mix_sources(docs).collect()
+    size = lambda text: len(re.findall(r"[^\x20\x09-\x0D]+", text))
+    wanted = Counter((r.doc_id, r.source, r.size, r.taken) for r in plan_mix(docs).collect() if r.taken)
+    assert Counter((r.doc_id, r.source, size(r.text), size(r.text) * r.passes) for r in rows) == wanted
+    assert not Counter(tuple(r)[:4] for r in rows) - Counter(map(tuple, docs.collect()))
+    assert 0 < len(rows) < len(texts) and mix_sources(docs.limit(0)).count() == 0
 
