@@ -14,6 +14,13 @@ from flightdeck.llm.quality import fit_quality, score_quality
 #: Documents that score less for quality go.
 LEAST_QUALITY = 0.7
 
+#: Texts with a lower language score parse about as well against two languages, as texts in
+#: languages never learned do.  Of 1,960 held-out texts, 5 score less, 4 of them with 8 characters at most.
+LEAST_LANGUAGE = 0.52
+
+#: Shorter texts say too little to doubt the language that they are labelled with.
+TELLING_CHARS = 40
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -26,10 +33,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; a missing ``lang`` is filled in."""
+    """Documents that one learned language parses clearly better than all others; a missing
+    ``lang`` is filled in.  Short texts with a ``lang`` stay too."""
     parser = fit_languages(docs)
     found = identify_language(docs.select(*docs.columns, F.struct(*docs.columns).alias("_row")), parser, ["_row"])
-    found = found.where(F.col("lang_pred") != UNDETERMINED)
+    short = F.col("_row.lang").isNotNull() & (F.length("_row.text") < TELLING_CHARS)
+    found = found.where((F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= LEAST_LANGUAGE) | short))
     return found.select("_row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -18,6 +18,7 @@ from flightdeck.llm.mixing import mix_sources, plan_mix, source_targets
 from flightdeck.llm.ngram_join import drop_similar, similar_documents
 from flightdeck.llm.quality import FactorisationMachine, fit_quality, score_quality
 from flightdeck.llm.scoring import Block, _answer, _questions, _rows, score_texts
+from flightdeck.llm.stages import keep_known_languages
 from flightdeck.llm.words import ALPHANUMERIC, split_words
 
 ODD = [None, "", "  \t\n", "One", "one two", "É Ü! x-y 12", "a\x00b c", "word " * 3000, "    z"]
@@ -101,6 +102,14 @@ def test_languages_of_held_out_texts(spark):
     assert [r.lang_pred for r in nothing] == ["und"]
 
 
+def test_texts_in_languages_never_learned_go(spark):
+    rng = random.Random(17)
+    alphabets = {"aa": "abcdeé", "bb": "defghß"}
+    known = [prose(rng, 30, alphabets[("aa", "bb")[k % 2]]) for k in range(40)]
+    docs = documents(spark, [*known, *(prose(rng, 30, "жзийкл") for _ in range(5)), "d"], {k: ("aa", "bb")[k % 2] if k < 36 or k == 45 else None for k in range(46)})
+    assert {r.doc_id: r.lang for r in keep_known_languages(spark, docs, "").collect()} == {k: ("aa", "bb")[k % 2] for k in [*range(40), 45]}
+
+
 def test_sum_of_squares_equals_all_pairs():
     rng = np.random.default_rng(1)
     machine = FactorisationMachine(0.0, 1.0, 0.3, rng.normal(size=7), rng.normal(size=(7, 3)))
