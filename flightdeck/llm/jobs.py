@@ -6,15 +6,20 @@ quality), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.llm.decontaminate import mark_overlaps
 from flightdeck.llm.html import extract_text
 from flightdeck.llm.language import fit_languages, identify_language
+from flightdeck.llm.merkle import fold_path, path_digest, prove_rows, row_digest
 from flightdeck.llm.mixing import plan_mix
+from flightdeck.llm.nearest import top_matches
 from flightdeck.llm.ngram_join import similar_documents
 from flightdeck.llm.quality import fit_quality, score_quality
+from flightdeck.llm.ranked_search import rank_documents
 from flightdeck.llm.scoring import score_texts
 from flightdeck.llm.vectors import link_vectors
 from flightdeck.llm.warc import capture_runs, merge_captures, write_warc
@@ -99,3 +104,32 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-equal embeddings: how many each has, and which one stands for them."""
     return link_vectors(table(spark, data_dir, "embeddings"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hash tree of all documents, and an audit that finds the changed ones.
+
+    The audit recomputes the root from every row as it is delivered.  For a third of the
+    rows, chosen by the CRC-32 of their id, that is a copy whose text was lower-cased."""
+    documents = table(spark, data_dir, "documents")
+    head = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    text = F.when(F.length("text") == F.octet_length("text"), F.lower("text"))
+    text = text.otherwise(F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
+    leaf = row_digest(*head, F.col("text"))
+    delivered = F.when(fold(3, 0), row_digest(*head, text)).otherwise(leaf)
+    proven = prove_rows(documents.select("doc_id", "lang", leaf.alias("leaf"), delivered.alias("delivered")), "leaf", "lang", "doc_id")
+    folded = fold_path(F.col("delivered"), F.col("path"))
+    checked = proven.select(
+        "doc_id", "leaf", F.col("part_root").alias("subroot"), "root", path_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return top_matches(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that are closest to each benchmark item in their words."""
+    return rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
