@@ -162,7 +162,8 @@ def top_matches(vectors: DataFrame, asked: Column, k: int = 5, scale: float = 25
     All rows but those with the query's own id are candidates, all of them if there are
     fewer than ``k``.  Vectors that are null or hold a null or non-finite component, and
     rows without id, take no part; a shorter vector counts as filled up with zeros.  An id
-    that repeats is asked once, with one of its vectors.  Further columns are ignored.
+    that repeats is asked once, with one of its vectors.  Scores beyond 64 bits are returned
+    as the largest or smallest such number.  Further columns are ignored.
     """
     rows = vectors.where("vec_id is not null and embedding is not null")
     rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.coalesce(asked, F.lit(False)).alias("asked"))
