@@ -6,6 +6,9 @@ thousand at a time into a ball tree.  A ball's centre and radius say how high an
 in it can score, so subtrees that cannot reach a query's best matches so far are left out,
 and the leaves that remain are scored exactly, the most promising first.
 
+Among thousands of terms, documents are far from each other in some direction that a query
+hardly looks at.  So a ball also has a radius along each term, and the closer bound counts.
+
 Weights and scores are whole numbers.  Bounds are real numbers, rounded up by more than
 their error, so that they never hide a match.
 """
@@ -27,10 +30,10 @@ from flightdeck.llm.words import ALPHANUMERIC, pieces, split_words
 PART_BYTES = 4 << 20
 
 #: Documents in a tree and in a leaf, and numbers that the centres of a tree may take.
-TREE, LEAF, CENTRES = 4096, 32, 1 << 23
+TREE, LEAF, CENTRES = 4096, 8, 1 << 23
 
-#: By this share bounds are raised, far beyond the error of a sum of doubles.
-ROUNDING = 1e-9
+#: By this share bounds are raised, far beyond the error of centres kept in single precision.
+ROUNDING = 1e-6
 
 
 @dataclass
@@ -123,24 +126,28 @@ class BallTree:
         n = len(rows.first) - 1
         leaf = max(leaf, math.ceil(2 * n * n_terms / CENTRES))
         self.depth = max(0, math.ceil(math.log2(n / leaf)))
-        self.centres = np.zeros((n_terms, (2 << self.depth) - 1))
-        self.radii = np.zeros(self.centres.shape[1])
+        self.centres = np.zeros(((2 << self.depth) - 1, n_terms), np.float32)
+        self.tops = np.zeros_like(self.centres)  # centre plus radius along each term
+        self.radii = np.zeros(len(self.centres))
         self.norms = np.add.reduceat(rows.values.astype(float) ** 2, rows.first[:-1])
         runs: list[np.ndarray] = []
         self._split(rows, np.arange(n), 0, runs)
+        self.by_term = [np.ascontiguousarray(x.T) for x in (self.centres, self.tops)]  # as searches read them
+        del self.centres, self.tops
         self.order = np.concatenate(runs)
         self.bounds = np.concatenate([[0], np.cumsum([len(r) for r in runs])])
         self.rows = rows.take(self.order)
 
     def _split(self, rows: Rows, members: np.ndarray, node: int, runs: list[np.ndarray]) -> None:
         own = rows.take(members)
-        centre = np.bincount(own.terms, own.values, len(self.centres)) / len(members)
+        centre = np.bincount(own.terms, own.values, self.centres.shape[1]) / len(members)
         squares = self.norms[members] + centre @ centre
         away = squares - 2 * own.times(centre)  # squared distance from the centre
-        self.centres[:, node] = centre
+        self.centres[node] = centre
         self.radii[node] = math.sqrt(max(0.0, away.max()) + ROUNDING * squares.max())
         if node >= (1 << self.depth) - 1:
             runs.append(members)
+            np.maximum.at(self.tops[node], own.terms, own.values)
             return
         pole = self._dense(own, int(away.argmax()))
         other = self._dense(own, int((self.norms[members] - 2 * own.times(pole)).argmax()))
@@ -148,9 +155,10 @@ class BallTree:
         half = len(members) // 2
         self._split(rows, members[sides[:half]], 2 * node + 1, runs)
         self._split(rows, members[sides[half:]], 2 * node + 2, runs)
+        self.tops[node] = self.tops[2 * node + 1 : 2 * node + 3].max(0)
 
     def _dense(self, rows: Rows, k: int) -> np.ndarray:
-        out = np.zeros(len(self.centres))
+        out = np.zeros(self.centres.shape[1])
         out[rows.terms[rows.first[k] : rows.first[k + 1]]] = rows.values[rows.first[k] : rows.first[k + 1]]
         return out
 
@@ -161,7 +169,8 @@ class BallTree:
         for level in range(self.depth + 1):
             if level:
                 nodes, limit = np.concatenate([2 * nodes + 1, 2 * nodes + 2]), np.tile(limit, 2)
-            high = counts @ self.centres[np.ix_(terms, nodes)] + length * self.radii[nodes]
+            centres, tops = (counts @ x[np.ix_(terms, nodes)] for x in self.by_term)
+            high = np.minimum(centres + length * self.radii[nodes], tops)
             limit = np.minimum(limit, high * (1 + ROUNDING))
             nodes, limit = nodes[limit >= floor], limit[limit >= floor]
         best = np.argsort(-limit, kind="stable")
