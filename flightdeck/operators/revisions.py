@@ -12,7 +12,7 @@ leg's versions are a handful of rows, so no group is large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import parse_flight_date
@@ -31,10 +31,9 @@ VALUE_COLUMNS = [
 STATE_COLUMNS = LEG_KEY + VALUE_COLUMNS + ["received_versions"]
 
 
-def leg_versions(raw: DataFrame) -> DataFrame:
-    """Raw rows as leg versions in the state layout (rows with a missing key
-    part are left out)."""
-    rows = raw.select(
+def leg_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows by leg key, with the values that a later delivery may revise."""
+    return raw.select(
         parse_flight_date("FL_DATE").alias("flight_date"),
         F.col("OP_UNIQUE_CARRIER").alias("carrier"),
         F.col("OP_CARRIER_FL_NUM").alias("flight_num"),
@@ -49,11 +48,15 @@ def leg_versions(raw: DataFrame) -> DataFrame:
         "source_file",
         "received_at",
     )
-    keyed = rows.dropna(subset=LEG_KEY)
-    return keyed.withColumn("received_versions", F.array("received_at"))
 
 
-def _version_order():
+def leg_versions(raw: DataFrame) -> DataFrame:
+    """Raw rows as leg versions in the state layout (rows with a missing key
+    part are left out)."""
+    return leg_rows(raw).dropna(subset=LEG_KEY).withColumn("received_versions", F.array("received_at"))
+
+
+def version_order() -> Column:
     """Latest delivery first, then the larger arrival delay (nulls lowest),
     then the remaining values so that the choice is always deterministic."""
     return F.struct(
@@ -76,7 +79,7 @@ def merge_revisions(current: DataFrame | None, incoming_raw: DataFrame) -> DataF
         candidates = current.select(*STATE_COLUMNS).unionByName(candidates)
     values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
     merged = candidates.groupBy(*LEG_KEY).agg(
-        F.max_by(values, _version_order()).alias("_v"),
+        F.max_by(values, version_order()).alias("_v"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("received_versions")))).alias("received_versions"),
     )
     return merged.select(*LEG_KEY, *[F.col(f"_v.{c}").alias(c) for c in VALUE_COLUMNS], "received_versions")

@@ -1,8 +1,9 @@
 """Cleaning, airport and warehouse jobs over a folder of export tables.
 
 Jobs that must persist their result (the cleaned table, the quarantine
-table, the US airport table and the warehouse) write under a fresh folder in
-the session's checkpoint location and return what they wrote, read back.
+table, the US airport table, the current legs and the warehouse) publish it as
+the new version of a stored table, one for each ``data_dir``, and return what
+they wrote, read back.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from flightdeck.plans.sql_common import (
     sql_clock_text,
     sql_hhmm_valid,
 )
-from flightdeck.session import scratch_path
 from flightdeck.sources import align_layouts, read_airport_lookup, read_raw_flights, read_table
+from flightdeck.sources.published import Part, PublishedTable
 from flightdeck.sources.warehouse import open_warehouse, write_warehouse
 
 log = logging.getLogger(__name__)
@@ -34,12 +35,10 @@ def align_monthly_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_flights(spark, data_dir)
 
 
-def clean_monthly_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean both export layouts into one flight table, write it (replacing
-    earlier output at ``output``) and return the written table."""
-    target = output or scratch_path(spark, "cleaned_flights")
-    clean_flights(read_raw_flights(spark, data_dir)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def clean_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean both export layouts into one flight table, which replaces the stored
+    one, and return the written rows."""
+    return PublishedTable(spark, "cleaned_flights", data_dir).replace(clean_flights(read_raw_flights(spark, data_dir)))
 
 
 def parse_flight_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +49,13 @@ def format_clock_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.format_clock_times(read_raw_flights(spark, data_dir))
 
 
-def validate_raw_flights(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Write raw rows that break a readability rule, with their reasons, to a
-    quarantine table and return it.  Readable rows continue unchanged through
-    ``operators.cleaning.split_readable``."""
-    target = quarantine or scratch_path(spark, "quarantine")
-    _, bad = split_readable(read_raw_flights(spark, data_dir))
-    bad.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def validate_raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Part the raw rows: those the cleaner can read go unchanged to the stored table
+    ``readable_flights``, the others with their reasons to ``quarantine``, which is
+    returned."""
+    good, bad = split_readable(read_raw_flights(spark, data_dir))
+    PublishedTable(spark, "readable_flights", data_dir).replace(good)
+    return PublishedTable(spark, "quarantine", data_dir).replace(bad)
 
 
 def late_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,46 +110,43 @@ def cancellation_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.cancellation_fact(W.warehouse_rows(read_raw_flights(spark, data_dir)))
 
 
-def load_flight_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build and write the five warehouse tables, list the flight airports that the
-    lookup lacks in a table beside them, and report each written table's row
-    count read back."""
+def load_flight_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the five warehouse tables, replacing the stored ones at once,
+    list the flight airports that the lookup lacks in a table beside them, and report
+    each written table's row count read back."""
     raw = read_raw_flights(spark, data_dir)
     lookup = read_airport_lookup(spark, data_dir)
-    target = output or scratch_path(spark, "warehouse")
-    write_warehouse(W.build_warehouse(raw, lookup), target)
+    table = PublishedTable(spark, "warehouse", data_dir)
+    target = table.new_folder()
+    written = write_warehouse(W.build_warehouse(raw, lookup), target)
     stored = open_warehouse(spark, target)
     unmatched = f"{target}/unmatched_airport"
-    stored["airport"].filter(F.col("city").isNull()).select("iata_code").write.mode("overwrite").parquet(unmatched)
+    stored["airport"].filter(F.col("city").isNull()).select("iata_code").write.parquet(unmatched)
     if missing := spark.read.schema("iata_code string").parquet(unmatched).count():
         log.warning("%d airports without a US lookup row, listed in %s", missing, unmatched)
+    table.publish({name: Part(path) for name, path in written.items()})
     return Q.table_counts({name: stored[name] for name in ("airline", "airport", "flight", "delay", "cancellation")})
 
 
-def upsert_flight_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge both export tables, one delivery set after the other, into a
-    current-state leg table written under ``output`` and return it."""
-    base = output or scratch_path(spark, "current_legs")
-    state = None
-    for i, table in enumerate(("ontime_legacy", "ontime_monthly")):
-        raw = align_layouts([read_table(spark, data_dir, table)])
-        target = f"{base}/v{i}"
-        merge_revisions(state, raw).write.mode("overwrite").parquet(target)
-        state = spark.read.parquet(target)
-    return current_legs(state)
+def upsert_flight_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both export tables, one delivery set after the other, into the stored
+    table of current legs and return it."""
+    table = PublishedTable(spark, "current_legs", data_dir)
+    for name in ("ontime_legacy", "ontime_monthly"):
+        current = table.read() if table.parts() else None
+        table.replace(merge_revisions(current, align_layouts([read_table(spark, data_dir, name)])))
+    return current_legs(table.read())
 
 
 def filter_us_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.filter_us_airports(read_airport_lookup(spark, data_dir))
 
 
-def prepare_us_airports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the US airport table (replacing earlier output) and return it;
-    log the lookup row counts before and after the US filter."""
+def prepare_us_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored US airport table and return it; log the lookup row counts
+    before and after the US filter."""
     lookup = read_airport_lookup(spark, data_dir)
-    target = output or scratch_path(spark, "us_airports")
-    A.us_airport_table(lookup).write.mode("overwrite").parquet(target)
-    written = spark.read.parquet(target)
+    written = PublishedTable(spark, "us_airports", data_dir).replace(A.us_airport_table(lookup))
     counts = Q.table_counts({"lookup": lookup, "us_airports": written}).collect()
     log.info("airport lookup rows before and after the US filter: %s", {r.table_name: r.n_rows for r in counts})
     return written
