@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import round_half_even
@@ -156,32 +156,26 @@ def roc_auc(scored: DataFrame, by: str = "model", n_buckets: int = DEFAULT_VALUE
     )
 
 
-def approx_roc_auc(scored: DataFrame, n_bins: int = 100_000, by: str = "model") -> DataFrame:
-    """ROC AUC from scores binned into ``n_bins`` equal ranges of the model's
-    score span; pairs in one bin count as ties.  One partial aggregate to
-    (model, bin) and a running sum over at most ``n_bins`` rows per model."""
-    bounds = scored.groupBy(by).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    span = F.col("_hi") - F.col("_lo")
-    binned = scored.join(F.broadcast(bounds), by, "inner").withColumn(
-        "score",
-        F.when(span > 0, F.least(F.floor((F.col("score") - F.col("_lo")) / span * n_bins), F.lit(n_bins - 1)))
-        .otherwise(F.lit(0)).cast("double"),
-    )
-    counts = score_counts(binned, by)
-    w = Window.partitionBy(by).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("fp", F.sum("neg").over(w))
-    per = cum.groupBy(by).agg(
-        F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-        F.sum(F.col("pos") * (F.col("fp") - F.col("neg") / 2.0)).alias("_above"),
-    )
-    # Area = sum pos * (N - fp + neg/2) / (P N) = (P N - sum pos (fp - neg/2)) / (P N).
-    n_rows = scored.groupBy(by).agg(F.count(F.lit(1)).alias("n_rows"))
-    return per.join(n_rows, by).select(
-        by,
-        "n_rows",
-        F.when((F.col("P") > 0) & (F.col("N") > 0),
-               1.0 - F.col("_above") / (F.col("P").cast("double") * F.col("N"))).alias("auc"),
-    )
+def approx_roc_auc(scored: DataFrame, by: str = "model", depth: int = 10) -> DataFrame:
+    """ROC AUC within 0.005 of the exact value, without sorting the scores.
+
+    The area is the mean, over positives, of the share of negatives that score lower, ties
+    counting one half.  That share is read off ``2 ** depth - 1`` quantiles of the negatives,
+    which come from a mergeable sketch: one partial aggregate for them and one for the mean.
+    Each quantile stands for equally many negatives, so scores may be packed as tightly as
+    they like."""
+    points = 2**depth - 1
+    at = F.array(*[F.lit((k + 0.5) / points) for k in range(points)])
+    quantiles = scored.where("label = 0").groupBy(by).agg(F.percentile_approx("score", at, 10_000).alias("_q"))
+    steps = F.array(*[F.lit(2**k) for k in reversed(range(depth))])
+
+    def found(below) -> Column:
+        """How many quantiles are ``below`` the score, by halving."""
+        return F.aggregate(steps, F.lit(0), lambda n, step: n + F.when(below(F.get("_q", n + step - 1)), step).otherwise(0))
+
+    lower, upper = found(lambda q: q < F.col("score")), found(lambda q: q <= F.col("score"))
+    share = F.when((F.col("label") == 1) & F.col("_q").isNotNull(), (lower + upper) / (2.0 * points))
+    return scored.join(quantiles, by, "left").groupBy(by).agg(F.count(F.lit(1)).alias("n_rows"), F.avg(share).alias("auc"))
 
 
 def precision_recall_curve(scored: DataFrame, by: str = "model") -> DataFrame:
@@ -218,11 +212,16 @@ def best_threshold(scored: DataFrame, by: str = "model") -> DataFrame:
     )
 
 
-def evaluate(scored: DataFrame, by: str = "model", digits: int | None = 4) -> DataFrame:
-    """Threshold, accuracy, precision, recall, F1 at the best-F1 threshold and
-    the exact AUC per model.  Metrics are rounded to ``digits`` (halves to
-    even) unless it is None; the threshold is never rounded."""
-    b = best_threshold(scored, by)
+def evaluate(scored: DataFrame, by: str = "model", digits: int | None = 4, threshold: float | None = None) -> DataFrame:
+    """Threshold, accuracy, precision, recall, F1 and the exact AUC per model, at
+    the given ``threshold`` or else at the one with the best F1.  Metrics are
+    rounded to ``digits`` (halves to even) unless it is None; the threshold is
+    never rounded."""
+    if threshold is None:
+        b = best_threshold(scored, by)
+    else:
+        fixed = confusion_matrix(scored, threshold, by)
+        b = fixed.select(by, F.lit(threshold).alias("threshold"), "tp", "fp", (F.col("tp") + F.col("fn")).alias("P"), (F.col("tn") + F.col("fp")).alias("N"))
     tp, fp, P, N = (F.col(c) for c in ("tp", "fp", "P", "N"))
     tn = N - fp
     metrics = {

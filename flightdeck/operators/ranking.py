@@ -43,15 +43,17 @@ def running_totals(
     descending: bool = True,
     n_buckets: int = DEFAULT_VALUE_BUCKETS,
     prefix: str = "cum_",
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``<prefix><m>`` for each measure: the sum of ``m`` over rows of the
     same group whose ``order`` value is at or beyond this row's (``>=`` when
     ``descending``, ``<=`` otherwise).
 
     ``df`` must hold one row per group and distinct ``order`` value (aggregate
-    first); the result is exact.
+    first); the result is exact.  ``bucket`` may name the bucket of a row, a number
+    that never falls as ``order`` grows; then no row is dealt by its group alone.
     """
-    b = _value_bucket(order, by, n_buckets, df)
+    b = _value_bucket(order, by, n_buckets, df) if bucket is None else df.withColumn("_bucket", bucket)
     totals = b.groupBy(*by, "_bucket").agg(*[F.sum(m).alias(f"_bt_{m}") for m in measures])
     if descending:
         before = Window.partitionBy(*by).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,10 +72,20 @@ def test_approx_auc_within_tolerance(spark, sf01):
     scores = spark.read.parquet(f"{sf01}/model_scores.parquet")
     exact = {r.model: r.auc for r in E.roc_auc(scores).collect()}
     approx = {r.model: r.auc for r in E.approx_roc_auc(scores).collect()}
-    coarse = {r.model: r.auc for r in E.approx_roc_auc(scores, n_bins=200).collect()}
     for m in exact:
         assert abs(approx[m] - exact[m]) <= 0.005
-        assert 0.0 <= coarse[m] <= 1.0
+
+
+def test_approx_auc_of_packed_tied_and_few_scores(spark):
+    rng = random.Random(5)
+    packed = [(0.5 + 1e-9 * (rng.random() + 0.5 * (k % 3 == 0)), int(k % 3 == 0)) for k in range(4000)]
+    tied = [(round(rng.random() + 0.3 * (k % 2), 1), k % 2) for k in range(3000)]
+    cases = {"packed": [*packed, (1e6, 0), (-1e6, 1)], "tied": tied, "few": [(0.1, 0), (0.4, 1), (0.35, 0), (0.35, 1)]}
+    for name, rows in {**cases, "one label": [(0.1, 1), (0.2, 1)], "other label": [(0.1, 0)]}.items():
+        scored = _scored(spark, *zip(*rows), model=name)
+        exact, approx = E.roc_auc(scored).first(), E.approx_roc_auc(scored).first()
+        assert approx.n_rows == len(rows)
+        assert approx.auc == exact.auc is None if name not in cases else abs(approx.auc - exact.auc) <= 0.005
 
 
 def test_auc_weighted_blend_example(spark):

@@ -93,14 +93,15 @@ def test_ordered_encoding_uses_only_earlier_rows(spark):
     assert len(out) == 45
 
 
-def test_ordered_encoding_matches_brute_force(spark):
+@pytest.mark.parametrize("stretch", [4, C.STRETCH])
+def test_ordered_encoding_matches_brute_force(spark, stretch):
     # Repeated rows, a null key and a value held by most rows.
     rows = (
         [("A", "x", 1)] * 6 + [("A", "y", 0)] * 5 + [("B", None, 1), ("B", "x", 0), (None, "x", 1)]
         + [("C", "x", i % 2) for i in range(12)]
     )
     df = spark.createDataFrame(rows, "dest string, carrier string, arr_del15 int")
-    out = C.ordered_target_encode(df, ["dest", "carrier"], seed=5, smoothing=2.0, position_col="pos").collect()
+    out = C.ordered_target_encode(df, ["dest", "carrier"], seed=5, smoothing=2.0, position_col="pos", stretch=stretch).collect()
     assert sorted(r.pos for r in out) == list(range(1, len(rows) + 1))
     prior = sum(r[2] for r in rows) / len(rows)
     seen = {}
