@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.llm.components import connected_components
 from flightdeck.llm.words import map_texts, mix, multipliers, pieces, shingle_sets, split_words
-from flightdeck.session import stored
+from flightdeck.session import scratch_path, stored
 
 #: Words in an n-gram, and the least similarity in a hundred.
 WORDS, PERCENT = 5, 80
@@ -34,9 +34,9 @@ WORDS, PERCENT = 5, 80
 #: Groups that n-grams are counted in.
 GROUPS = 128
 
-#: Turns in which each class is compared with others that it meets, with how many, and the
-#: parts of a group of classes that offer two each.
-TURNS, PARTNERS, PARTS = 2, 3, 16
+#: Turns in which each class is compared with others that it meets, with how many, the
+#: parts of a group of classes that offer two each, and how many of these a class looks at.
+TURNS, PARTNERS, PARTS, OFFERS = 2, 3, 16, 4
 
 #: Bands of min-hashes by which partners are met, and min-hashes in a band.
 BANDS, BAND = 8, 3
@@ -216,6 +216,17 @@ def _suspect_sets(documents: DataFrame, suspects: DataFrame, words: int) -> Data
     return sets.join(suspects, ["id", "digest"]).drop("digest").dropDuplicates(["id"])
 
 
+def _stored_by_id(sets: DataFrame) -> DataFrame:
+    """``sets``, written to the shared folder in buckets by id.  Joins by id then bring the
+    other side to the sets, which are much larger, and leave them where they lie."""
+    spark = sets.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, "ngram-sets")
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
+    sets.repartition(buckets, "id").write.bucketBy(buckets, "id").option("path", path).format("parquet").saveAsTable(name)
+    return spark.table(name)
+
+
 def _hashes(sets: DataFrame, column: str, percent: int | None = None) -> DataFrame:
     """``hash`` and ``id``: the hashes in a column, or those that a similar set must share."""
 
@@ -243,8 +254,11 @@ def _sampled(met: DataFrame, components: DataFrame | None, turn: int) -> DataFra
     one, draw = F.struct("id", "component"), F.xxhash64("id", F.lit(turn))
     ends = marked.groupBy("hash", F.pmod(draw, F.lit(PARTS)).alias("part")).agg(F.array(F.min_by(one, draw), F.max_by(one, draw)).alias("ends"), F.min("component").alias("a"), F.max("component").alias("b"))
     ends = ends.groupBy("hash").agg(F.array_distinct(F.flatten(F.collect_list("ends"))).alias("ends"), F.min("a").alias("a"), F.max("b").alias("b"))
-    near = marked.join(ends.where("a < b").select("hash", "ends"), "hash").select("id", "component", F.explode("ends").alias("end"))
-    near = near.where("component <> end.component").select("id", F.col("end.id").alias("end")).groupBy("id", "end").count()
+    # A class draws the same of them wherever it meets them, so that those it meets often count up.
+    others = F.filter("ends", lambda end: end["component"] != F.col("component"))
+    drawn = F.array_sort(F.transform(others, lambda end: F.struct(F.xxhash64("id", end["id"], F.lit(turn)).alias("draw"), end["id"].alias("id"))))
+    near = marked.join(ends.where("a < b").select("hash", "ends"), "hash").select("id", F.explode(F.slice(drawn, 1, OFFERS)["id"]).alias("end"))
+    near = near.groupBy("id", "end").count()
     best = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("end", F.lit(turn)).alias("draw"), "end")), asc=False)
     pairs = near.groupBy("id").agg(F.slice(best, 1, PARTNERS).alias("best")).select("id", F.explode("best.end").alias("end"))
     return pairs.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
@@ -346,7 +360,7 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     able = F.col("shared") * 100 >= F.col("n_shingles") * percent
     suspects = stored(classes.join(_shared(documents, words), "digest").where(able & F.col("id").isNotNull()).select("id", "digest"), "ngram-suspects")
 
-    sets = stored(_suspect_sets(documents, suspects, words), "ngram-sets")
+    sets = _stored_by_id(_suspect_sets(documents, suspects, words))
 
     bands = stored(_hashes(sets, "bands"), "ngram-bands")
     links, components = None, None
