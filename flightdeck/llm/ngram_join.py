@@ -17,7 +17,7 @@ losing one:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -174,21 +174,39 @@ class CountTree:
         return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
 
 
+def _keys(shingles: np.ndarray) -> np.ndarray:
+    """A set in a quarter of its size: the distinct 16-bit parts of its hashes."""
+    return np.unique(shingles.astype(np.uint16))
+
+
+def _joined(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with ``column`` of both their sets as ``x`` and ``y``, and the sets' sizes."""
+    own = sets.select(F.col("id").alias("b"), F.col(column).alias("y"), F.col("n_shingles").alias("n_y"))
+    other = sets.select(F.col("id").alias("a"), F.col(column).alias("x"), F.col("n_shingles").alias("n_x"))
+    return pairs.join(own, "b").join(other, "a").select("a", "b", "x", "y", "n_x", "n_y")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a`` and ``b`` whose sets are similar."""
+    """The pairs ``a`` and ``b`` whose sets are similar.
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    Short keys travel first.  Sets share at most as many n-grams as keys, and those that have
+    a key in common with another of their own set; most pairs fail that, and only the others
+    are compared on the sets themselves."""
+
+    def verify(kind: type) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = []
+                for x, y, n_x, n_y in zip(*(batch.column(c) for c in ("x", "y", "n_x", "n_y"))):
+                    x, y, n_x, n_y = np.frombuffer(x.as_buffer(), kind), np.frombuffer(y.as_buffer(), kind), n_x.as_py(), n_y.as_py()
+                    both = len(np.intersect1d(x, y, assume_unique=True)) + min(n_x - len(x), n_y - len(y))
+                    keep.append(100 * both >= percent * (n_x + n_y - both))
+                yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+        return work
 
-    own = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    other = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    return pairs.join(own, "b").join(other, "a").select("a", "b", "x", "y").mapInArrow(verify, "a bigint, b bigint")
+    able = _joined(pairs, sets, "keys").mapInArrow(verify(np.uint16), "a bigint, b bigint")
+    return _joined(stored(able, "ngram-pairs"), sets, "shingles").mapInArrow(verify(np.uint64), "a bigint, b bigint")
 
 
 def _suspect_sets(documents: DataFrame, suspects: DataFrame, words: int) -> DataFrame:
@@ -209,10 +227,10 @@ def _suspect_sets(documents: DataFrame, suspects: DataFrame, words: int) -> Data
             digests = np.array([_digest(s) if len(s) else 0 for s in sets], np.int64)
             place = digests % FILTER_BITS
             hit = [k for k in np.flatnonzero(known.value[place // 8] >> (place % 8).astype(np.uint8) & 1) if len(sets[k])]
-            own = [pa.array([len(sets[k]) for k in hit], pa.int64()), *(pa.array([f(sets[k]).tobytes() for k in hit], pa.binary()) for f in (np.asarray, _group_counts, _bands))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(hit, pa.int64())), pa.array(digests[hit]), *own], ["id", "digest", "n_shingles", "shingles", "counts", "bands"])
+            own = [pa.array([len(sets[k]) for k in hit], pa.int64()), *(pa.array([f(sets[k]).tobytes() for k in hit], pa.binary()) for f in (np.asarray, _keys, _group_counts, _bands))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(hit, pa.int64())), pa.array(digests[hit]), *own], ["id", "digest", "n_shingles", "shingles", "keys", "counts", "bands"])
 
-    sets = documents.select("doc_id", "text").mapInArrow(keep, "id bigint, digest bigint, n_shingles bigint, shingles binary, counts binary, bands binary")
+    sets = documents.select("doc_id", "text").mapInArrow(keep, "id bigint, digest bigint, n_shingles bigint, shingles binary, keys binary, counts binary, bands binary")
     return sets.join(suspects, ["id", "digest"]).drop("digest").dropDuplicates(["id"])
 
 
