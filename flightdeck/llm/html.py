@@ -10,6 +10,7 @@ of themselves that they are navigation, advertising, forms or comments.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -50,6 +51,10 @@ APART_WORDS = {
     "promo", "related", "replies", "reply", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
     "complementary", "contentinfo", "search", "modal", "alert", "gdpr", "responses", "discussion",
 }
+#: Elements that such words only describe, as in ``<body class="no-sidebar">``.
+WHOLE = {"html", "body", "main", "article"}
+#: Elements that the main text starts with.
+LEADS = {"main", "article", "h1"}
 
 
 @dataclass(eq=False)
@@ -62,6 +67,8 @@ class Node:
     size: int = 0  #: characters of text that may be main text
     within: bool = False  #: whether it is an article or in one
     main: bool = False  #: whether it is a main slot
+    length: int = 0  #: characters in it; while it is open, those before it
+    leads: bool = False  #: whether it holds the first main element, article or main heading
 
 
 class _Builder(HTMLParser):
@@ -69,33 +76,50 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("")
         self.open = [self.root]
+        self.tags: Counter[str] = Counter()  # of the open elements
+        self.length = 0
 
     def updatepos(self, i, j):
         return j  # line numbers are not needed
 
     def handle_starttag(self, tag, attrs):
-        if tag in BLOCKS and any(n.tag == "p" for n in self.open):
+        if tag in BLOCKS:
             self._end("p", BLOCKS - {"p"})
         if tag in CLOSES:
             while self.open[-1].tag in CLOSES[tag]:
-                self.open.pop()
+                self._close(len(self.open) - 1)
+        if tag in LEADS and not self.root.leads:
+            for above in self.open:
+                above.leads = True
         name = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         if any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs):
             name += " popup"
-        node = Node(tag, name)
+        node = Node(tag, name, length=self.length)
         self.open[-1].children.append(node)
-        if tag not in VOID:
+        if tag in VOID:
+            node.length = 0
+        else:
             self.open.append(node)
+            self.tags[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if self.open[-1].tag == tag and tag in ("svg", "path"):
-            self.open.pop()
+            self._close(len(self.open) - 1)
+
+    def _close(self, first):
+        """Close the open elements from the ``first`` on."""
+        for node in self.open[first:]:
+            node.length = self.length - node.length
+            self.tags[node.tag] -= 1
+        del self.open[first:]
 
     def _end(self, tag, barrier=frozenset()):
+        if not self.tags[tag]:
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag == tag:
-                del self.open[k:]
+                self._close(k)
                 return
             if self.open[k].tag in barrier:
                 return
@@ -107,6 +131,8 @@ class _Builder(HTMLParser):
     def handle_data(self, data):
         if data:
             self.open[-1].children.append(data)
+            if self.open[-1].tag not in ("script", "style"):
+                self.length += len(data)
 
 
 def parse(html: str | None) -> Node:
@@ -114,17 +140,26 @@ def parse(html: str | None) -> Node:
     builder = _Builder()
     builder.feed(html or "")
     builder.close()
+    builder._close(0)
     return builder.root
 
 
 @lru_cache(1 << 14)
-def _apart(tag: str, name: str) -> bool:
-    return tag in APART or bool(name and APART_WORDS & set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())))
+def _named_apart(name: str) -> bool:
+    words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+    return bool(APART_WORDS & words) and not {"related", "work"} <= words
+
 
+def apart(node: Node, page: Node) -> bool:
+    """Whether a node says of itself that it holds no main text.
 
-def apart(node: Node) -> bool:
-    """Whether a node says of itself that it holds no main text."""
-    return _apart(node.tag, node.name)
+    The words in its name are only a hint.  They say nothing about elements that stand for
+    the page or its text, nor about one that holds most text and the start of the main text."""
+    if node.tag in APART:
+        return True
+    if not node.name or node.tag in WHOLE or not _named_apart(node.name):
+        return False
+    return 2 * node.length <= page.length or (page.leads and not node.leads)
 
 
 def _code(*parts: int | str) -> int:
@@ -150,7 +185,7 @@ def survey(html: str | None) -> list[Node]:
         for child in node.children:
             if isinstance(child, str):
                 node.size += len(" ".join(child.split()))
-            elif not apart(child) or (node.within and child.tag == "header" and not child.name):
+            elif not apart(child, root) or (node.within and child.tag == "header" and not child.name):
                 child.place = _below(node.place, child.tag, child.name)
                 equals[child.place] = number = equals.get(child.place, 0) + 1
                 child.spot = _below(node.spot, child.tag, child.name, number)
@@ -175,11 +210,13 @@ def _only_article(node: Node) -> Node | None:
 def marks(html: str) -> dict[int, tuple[int, int]]:
     """What a page tells of its template: the code of each text at its place, with zeros, and of
     each block, with the text that speaks for it as the main slot and all text of its parent.
+    Texts in articles are marked by a -1.
 
     The only article has all text for it.  Beside it or a main heading, a block has none."""
     found = {0: (0, 0)}
     for node in survey(html):
-        found.update((_text_code(node, c), (0, 0)) for c in node.children if isinstance(c, str) and c.strip())
+        own = (-1 if node.within else 0, 0)
+        found.update((_text_code(node, c), own) for c in node.children if isinstance(c, str) and c.strip())
         if node.tag == "article" or not node.size:
             continue
         inner = [c for c in node.children if isinstance(c, Node) and c.place]
@@ -248,7 +285,7 @@ def learn_templates(pages: DataFrame) -> DataFrame:
     distinct pages with ``_host`` and ``html``.
 
     A text is constant if at least three pages and more than half of the host's pages have
-    it at the same place.  Slots that fewer than one page in a hundred has are left out, so
+    it at the same place; in an article, which may be copied, nineteen in twenty.  Slots that fewer than one page in a hundred has are left out, so
     that a template stays small; nothing is dropped beside them."""
     kind = pa.struct([("code", pa.int64()), ("part", pa.int64()), ("whole", pa.int64())])
 
@@ -265,7 +302,7 @@ def learn_templates(pages: DataFrame) -> DataFrame:
     slot = (F.col("whole") > 0) & (F.col("part") >= MAIN_SHARE * F.col("whole"))
     told = stored(told.where((F.col("code") == 0) | slot | ((F.col("whole") == 0) & (F.col("n") >= 3))), "page-marks")
     number = told.where("code = 0").select("_host", F.col("n").alias("pages"))
-    told = told.where("code <> 0").join(number, "_host").where("if(whole > 0, 100 * n >= pages, 2 * n > pages)")
+    told = told.where("code <> 0").join(number, "_host").where("if(whole > 0, 100 * n >= pages, if(part < 0, 20 * n >= 19 * pages, 2 * n > pages))")
     return told.groupBy("_host").agg(F.collect_list("code").alias("_template"))
 
 
