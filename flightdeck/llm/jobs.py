@@ -6,11 +6,10 @@ quality), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck.llm.chat import format_chats, learned_text, parse_chat, text_parts
 from flightdeck.llm.decontaminate import mark_overlaps
 from flightdeck.llm.html import extract_text
 from flightdeck.llm.language import fit_languages, identify_language
@@ -106,25 +105,34 @@ def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_vectors(table(spark, data_dir, "embeddings"))
 
 
-def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hash tree of all documents, and an audit that finds the changed ones.
+def audit_documents(documents: DataFrame) -> DataFrame:
+    """Build the hash tree of ``documents`` and find the texts that changed on their way.
 
-    The audit recomputes the root from every row as it is delivered.  For a third of the
-    rows, chosen by the CRC-32 of their id, that is a copy whose text was lower-cased."""
-    documents = table(spark, data_dir, "documents")
+    ``delivered`` is each row's text as it arrived.  The root is recomputed from it and the
+    proof of the row, and the row is ``verified`` if that gives the root of the tree."""
     head = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
-    text = F.when(F.length("text") == F.octet_length("text"), F.lower("text"))
-    text = text.otherwise(F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
-    leaf = row_digest(*head, F.col("text"))
-    delivered = F.when(fold(3, 0), row_digest(*head, text)).otherwise(leaf)
-    proven = prove_rows(documents.select("doc_id", "lang", leaf.alias("leaf"), delivered.alias("delivered")), "leaf", "lang", "doc_id")
-    folded = fold_path(F.col("delivered"), F.col("path"))
-    checked = proven.select(
-        "doc_id", "leaf", F.col("part_root").alias("subroot"), "root", path_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")
-    )
+    leaves = documents.select("doc_id", "lang", row_digest(*head, F.col("text")).alias("leaf"), row_digest(*head, F.col("delivered")).alias("arrived"))
+    proven = prove_rows(leaves, "leaf", "lang", "doc_id")
+    path, folded = F.col("path"), fold_path(F.col("arrived"), F.col("path"))
+    checked = proven.select("doc_id", "leaf", F.col("part_root").alias("subroot"), "root", path_digest(path).alias("proof_sha256"), folded.alias("folded_root"))
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and describe each by what is read back from its formatted text."""
+    chats = format_chats(turns.withColumn("parts", text_parts(F.col("text"))))
+    said = F.transform(parse_chat(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learned = learned_text(F.col("formatted"), F.col("loss_spans"))
+    return chats.select(
+        "conv_id",
+        F.size(said).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, "").cast("binary"), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned.cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     return top_matches(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -39,7 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     found = identify_language(docs.select(*docs.columns, F.struct(*docs.columns).alias("_row")), parser, ["_row"])
     short = F.col("_row.lang").isNotNull() & (F.length("_row.text") < TELLING_CHARS)
     found = found.where((F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= LEAST_LANGUAGE) | short))
-    return found.select("_row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return found.select(F.col("_row").withField("lang", F.coalesce("_row.lang", "lang_pred")).alias("_row")).select("_row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -158,9 +158,9 @@ def test_jobs_over_stored_tables(spark, sf001, odd_dir):
         vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").collect()
         assert found_matches(jobs.nearest_vectors(spark, folder).collect()) == plain_matches(vectors, lambda i: i % 50 == 0, 5)
 
-        audited = jobs.document_proofs(spark, folder).withColumn("chosen", jobs.fold(3, 0)).join(
-            spark.read.parquet(f"{folder}/documents.parquet"), "doc_id"
-        )
+        documents = spark.read.parquet(f"{folder}/documents.parquet").withColumn("chosen", jobs.fold(3, 0))
+        changed = F.when(F.col("chosen"), F.regexp_replace("text", "[A-Z]", "x")).otherwise(F.col("text"))
+        audited = jobs.audit_documents(documents.withColumn("delivered", changed)).join(documents, "doc_id")
         for r in audited.collect():
             fields = ["-" if v is None else f"{len(str(v).encode())}:{v}" for v in (r.doc_id, r.source, r.lang, r.n_chars, r.text)]
             assert r.leaf == digest(*fields)

@@ -107,7 +107,7 @@ def test_texts_in_languages_never_learned_go(spark):
     alphabets = {"aa": "abcdeé", "bb": "defghß"}
     known = [prose(rng, 30, alphabets[("aa", "bb")[k % 2]]) for k in range(40)]
     docs = documents(spark, [*known, *(prose(rng, 30, "жзийкл") for _ in range(5)), "d"], {k: ("aa", "bb")[k % 2] if k < 36 or k == 45 else None for k in range(46)})
-    assert {r.doc_id: r.lang for r in keep_known_languages(spark, docs, "").collect()} == {k: ("aa", "bb")[k % 2] for k in [*range(40), 45]}
+    assert {r.doc_id: r.lang for r in keep_known_languages(spark, docs.withColumn("lang_pred", F.lit("x")), "").collect()} == {k: ("aa", "bb")[k % 2] for k in [*range(40), 45]}
 
 
 def test_sum_of_squares_equals_all_pairs():
