@@ -10,7 +10,7 @@ of themselves that they are navigation, advertising, forms or comments.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -37,6 +37,7 @@ BLOCKS = {
     "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot",
     "th", "thead", "tr", "ul",
 }
+AROUND_P = BLOCKS - {"p"}
 #: What an opening tag ends if it is still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that never hold main text.
@@ -76,15 +77,15 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("")
         self.open = [self.root]
-        self.tags: Counter[str] = Counter()  # of the open elements
+        self.tags: defaultdict[str, int] = defaultdict(int)  # how many are open
         self.length = 0
 
     def updatepos(self, i, j):
         return j  # line numbers are not needed
 
     def handle_starttag(self, tag, attrs):
-        if tag in BLOCKS:
-            self._end("p", BLOCKS - {"p"})
+        if tag in BLOCKS and self.tags["p"]:
+            self._end("p", AROUND_P)
         if tag in CLOSES:
             while self.open[-1].tag in CLOSES[tag]:
                 self._close(len(self.open) - 1)
