@@ -1,11 +1,12 @@
 """Scoring texts with an n-gram language model as a weighted backoff automaton.
 
-A state of the automaton is the word read last, if the corpus has it, or the start
-state.  A state has an arc for each word that followed it in the corpus, and a failure
-arc to the start state, which has an arc for each word of the corpus and one for all
-others.  The automaton grows with the corpus, so it is never in one place: the texts are
-scored in blocks, and each block gets just the part of the automaton that its own words
-can reach, as counts that buckets of words and word pairs have summed over the corpus.
+A state of the automaton is the longest run of words read last, of two words at most, that
+the corpus has.  It has an arc for each word that followed there in the corpus.  If the next
+word has none, the failure arc leads to the state of one word less, and in the end to the start
+state, which has an arc for each word of the corpus and one for all others.  The automaton
+grows with the corpus, so it is never in one place: the texts are scored in blocks, and each
+block gets just the part of the automaton that its own words can reach, as counts that buckets
+of word runs have summed over the corpus.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ from flightdeck.session import stored
 #: Pieces of text that form a block.
 BLOCK = 16
 
-#: Share of the arcs to words that followed; the failure arc has the rest.
-FOLLOWED = 0.2
+#: Weight of the failure arc of a state of one word and of two, counted like words that followed.
+FAILURES = (1000.0, 10.0)
+
+#: Bytes of text for each bucket of word runs, which a task counts in memory.
+BUCKET_BYTES = 16 << 20
 
 #: Stands for the end of a text, which no word hashes to but by chance.
 END = np.uint64(0x656E64)
@@ -60,12 +64,24 @@ class Block:
         """The same whenever the block is computed again."""
         return int(mix(mix(self.key.view(np.uint64)).sum(keepdims=True) + np.uint64(len(self.key))).view(np.int64)[0])
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Place of the second token, and hash, of each pair of tokens in one text."""
-        second = np.ones(len(self.tokens), bool)
-        second[np.cumsum(self.size) - self.size] = False
-        place = np.flatnonzero(second)
-        return place, mix(mix(self.tokens[place - 1]) + self.tokens[place])
+    def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For runs of one, two and three tokens in one text: the place of the last token, and a hash."""
+        depth = np.arange(len(self.tokens)) - np.repeat(np.cumsum(self.size) - self.size, self.size)
+        run = self.tokens
+        for before in range(len(FAILURES) + 1):
+            if before:
+                run = np.concatenate([run[:1], mix(mix(run[:-1]) + self.tokens[1:])])
+            place = np.flatnonzero(depth >= before)
+            yield place, run[place]
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, then all second ones and so on: those that hardly vary compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, np.ndarray]]:
@@ -81,21 +97,16 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, np.ndarray
 
 
 def _questions(block: Block, learn: np.ndarray, buckets: int) -> Iterator[tuple]:
-    """The distinct words (kind 0) and word pairs (kind 1) of a block by bucket, each
-    with the number of times that the texts to learn from have it."""
+    """The distinct runs of one word (kind 0), two and three of a block by bucket, each with
+    the number of times that the texts to learn from have it."""
     own = np.repeat(learn, block.size)
-    place, pairs = block.pairs()
-    for kind, (hashes, counted) in enumerate(((block.tokens, own), (pairs, own[place]))):
+    for kind, (place, hashes) in enumerate(block.runs()):
         known, number = np.unique(hashes, return_inverse=True)
-        counts = np.bincount(number[counted], minlength=len(known)).astype(np.uint32)
-        cuts = np.searchsorted(known, _bounds(buckets))
-        for k, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(known)])):
-            if b > a:
-                yield block.name(), kind, k, known[a:b].tobytes(), counts[a:b].tobytes()
-
-
-def _bounds(buckets: int) -> np.ndarray:
-    return np.array([(k << 64) // buckets for k in range(buckets)], np.uint64)
+        counts = np.bincount(number[own[place]], minlength=len(known)).astype(np.uint32)
+        bucket = ((known >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        cuts = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
+        for a, b in zip(cuts, [*cuts[1:], len(known)]):
+            yield block.name(), kind, int(bucket[a]), _planes(known[a:b]), _planes(counts[a:b])
 
 
 _QUESTION = "block bigint, kind int, bucket int, keys binary, counts binary"
@@ -104,12 +115,12 @@ _ANSWER = "block bigint, kind int, bucket int, counts binary, tokens bigint, dis
 
 def _answer(rows: pa.Table) -> pa.Table:
     """For each block the counts in the whole corpus, and figures about the bucket."""
-    keys = [np.frombuffer(k, np.uint64) for k in rows.column("keys").to_pylist()]
-    counts = [np.frombuffer(c, np.uint32) for c in rows.column("counts").to_pylist()]
+    keys = [_numbers(k, np.uint64) for k in rows.column("keys").to_pylist()]
+    counts = [_numbers(c, np.uint32) for c in rows.column("counts").to_pylist()]
     known, number = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(number, np.concatenate(counts), minlength=len(known)).astype(np.int64)
     ends = np.cumsum([len(k) for k in keys])
-    answers = [total[number[e - len(k) : e]].tobytes() for k, e in zip(keys, ends)]
+    answers = [_planes(total[number[e - len(k) : e]]) for k, e in zip(keys, ends)]
     figures = [[int(x)] + [0] * (len(keys) - 1) for x in (total.sum(), (total > 0).sum(), (total == 1).sum(), (total == 2).sum())]
     columns = [rows.column("block"), rows.column("kind"), rows.column("bucket"), pa.array(answers, pa.binary()), *(pa.array(f, pa.int64()) for f in figures)]
     return pa.table(columns, [c.split()[0] for c in _ANSWER.split(", ")])
@@ -137,37 +148,39 @@ class Corpus:
         return np.where(count > 0, count - discount, discount * self.distinct) / self.tokens
 
 
-def traverse(block: Block, words: np.ndarray, pairs: np.ndarray, corpus: Corpus, followed: float = FOLLOWED) -> np.ndarray:
-    """Log10 weight of the step to each token, from left to right.
-
-    ``words`` has the count of each token and ``pairs`` that of each token with the one
-    before it.  The state of a step is the token before it; at a text's first token, and
-    behind an unknown word, it is the start state.  A known state takes the arc to the next
-    word, if there is one, and its failure arc, which ends in the start state; the two ways add up."""
-    place, _ = block.pairs()
-    weight = corpus.start_arcs(words)
-    state = words[place - 1]
-    arcs = pairs / np.maximum(state, 1)
-    weight[place] = np.where(state > 0, followed * arcs + (1 - followed) * weight[place], weight[place])
+def traverse(block: Block, counts: list[np.ndarray], corpus: Corpus) -> np.ndarray:
+    """Log10 weight of the way to each token, from left to right.
+
+    ``counts`` tells how often the corpus has the run of one, two and three tokens that ends at
+    each token.  The state carried to a token is the longest run before it that the corpus has.
+    A state seen n times with a failure arc of weight f leaves f / (n + f) to that arc; a word that
+    followed c times has an arc of (c + f * p) / (n + f), where p is its weight one state down.
+    So the words behind every state add up to one, and a word without an arc costs the failure
+    arc and the way from there."""
+    weight = corpus.start_arcs(counts[0])
+    for (place, _), failure, seen, followed in zip(list(block.runs())[1:], FAILURES, counts, counts[1:]):
+        state, down = seen[place - 1], weight[place]
+        arc = (followed[place] + failure * down) / (state + failure)
+        weight[place] = np.where(state == 0, down, np.where(followed[place] > 0, arc, failure / (state + failure) * down))
     return np.log10(weight)
 
 
-def _scores(rows: pa.Table, corpus: Corpus, followed: float) -> pa.Table:
+def _scores(rows: pa.Table, corpus: Corpus) -> pa.Table:
     """Score the texts of one block with the counts that came back for it."""
     parts = sorted(zip(*(rows.column(c).to_pylist() for c in ("kind", "bucket", "keys", "counts"))), key=lambda r: r[:2])
-    sizes, texts, number = (np.frombuffer(x, t) for x, t in zip(_unpacked(parts[0][2]), (np.int64, np.int64, np.uint32)))
+    sizes, texts, number = (np.frombuffer(x, t) for x, t in zip(_unpacked(parts[0][2]), (np.int64, np.int64, np.uint8)))
     words = np.frombuffer(parts[0][3], np.uint64)
-    block = Block(texts, sizes, words[number])
+    block = Block(texts, sizes, words[_numbers(number, np.uint32)])
     found = []
-    for kind, hashes in enumerate((block.tokens, block.pairs()[1])):
-        counts = [c for k, _, _, c in parts if k == kind]
+    for kind, (place, hashes) in enumerate(block.runs()):
         own, order = np.unique(hashes, return_inverse=True)
-        total = np.frombuffer(b"".join(counts), np.int64)
+        total = np.concatenate([np.zeros(0, np.int64), *(_numbers(c, np.int64) for k, _, _, c in parts if k == kind)])
         if len(total) != len(own):
             raise ValueError("a block of texts changed between two reads: store the documents before they are scored")
-        found.append(total[order].astype(np.float64))
+        found.append(np.zeros(len(block.tokens)))
+        found[-1][place] = total[order]
     starts = np.cumsum(sizes) - sizes
-    sums = [np.add.reduceat(x, starts) for x in ((found[0] > 0).astype(np.int64), corpus.baseline(found[0]), traverse(block, *found, corpus, followed))]
+    sums = [np.add.reduceat(x, starts) for x in ((found[0] > 0).astype(np.int64), corpus.baseline(found[0]), traverse(block, found, corpus))]
     return pa.table([texts, sizes, *sums], ["text_key", "n_tokens", "n_known", "base_score", "score"])
 
 
@@ -177,7 +190,7 @@ def _packed_block(block: Block) -> tuple:
     order = np.argsort(-times, kind="stable")
     rank = np.empty(len(order), np.uint32)
     rank[order] = np.arange(len(order))
-    parts = [x.tobytes() for x in (block.size.astype(np.int64), block.key, rank[number])]
+    parts = [block.size.astype(np.int64).tobytes(), block.key.tobytes(), _planes(rank[number])]
     return block.name(), -1, 0, np.array([len(p) for p in parts], np.int64).tobytes() + b"".join(parts), words[order].tobytes()
 
 
@@ -192,9 +205,10 @@ def _rows(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, kinds)], ["block", "kind", "bucket", "keys", "counts"])
 
 
-def text_model(documents: DataFrame, learn: str, followed: float = FOLLOWED) -> DataFrame:
+def text_model(documents: DataFrame, learn: str) -> DataFrame:
     """``text_key``, ``train_tokens`` and the columns ``MODEL_TYPE`` for each distinct text."""
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    buckets = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     rows = documents.select("text", F.coalesce(F.col(learn), F.lit(False)).alias("_learn"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,13 +227,13 @@ def text_model(documents: DataFrame, learn: str, followed: float = FOLLOWED) ->
 
     def score(rows: pa.Table) -> pa.Table:
         _, first = np.unique(np.stack([rows.column(c).to_numpy() for c in ("kind", "bucket")]), axis=1, return_index=True)
-        return _scores(rows.take(first), corpus, followed)
+        return _scores(rows.take(first), corpus)
 
     scored = both.groupBy("block").applyInArrow(score, f"text_key bigint, {MODEL_TYPE}")
     return scored.dropDuplicates(["text_key"]).withColumn("train_tokens", F.lit(corpus.tokens).cast("long"))
 
 
-def score_texts(documents: DataFrame, learn: str, keep: list[str] | None = None, followed: float = FOLLOWED) -> DataFrame:
+def score_texts(documents: DataFrame, learn: str, keep: list[str] | None = None) -> DataFrame:
     """Add the log10 probability of each whole text under a model of the same corpus.
 
     Words are lower-cased (A-Z) and end at ASCII white space; each text ends with one more
@@ -230,9 +244,9 @@ def score_texts(documents: DataFrame, learn: str, keep: list[str] | None = None,
     Existing columns of these names are replaced; ``keep`` names the columns to return, all
     by default.
 
-    ``documents`` are read three times and have to give the same rows in the same
+    ``documents`` are read four times and have to give the same rows in the same
     partitions, as stored tables do; the job stops if they don't."""
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     keep = [c for c in (documents.columns if keep is None else keep) if c.lower() not in new]
     keyed = map_texts(documents, keep, "text_key bigint", lambda b: [pa.array(_text_key(split_words(b.column("text"))))])
-    return keyed.join(text_model(documents, learn, followed), "text_key").select(*keep, *new)
+    return keyed.join(text_model(documents, learn), "text_key").select(*keep, *new)

@@ -17,7 +17,7 @@ from flightdeck.llm.language import fit_languages, identify_language, suffix_aut
 from flightdeck.llm.mixing import mix_sources, plan_mix, source_targets
 from flightdeck.llm.ngram_join import drop_similar, similar_documents
 from flightdeck.llm.quality import FactorisationMachine, fit_quality, score_quality
-from flightdeck.llm.scoring import Block, _answer, _questions, _rows, score_texts
+from flightdeck.llm.scoring import FAILURES, Block, _answer, _numbers, _questions, _rows, score_texts
 from flightdeck.llm.stages import keep_known_languages
 from flightdeck.llm.words import ALPHANUMERIC, split_words
 
@@ -137,21 +137,31 @@ def test_scores_match_a_plain_model(spark):
     docs = documents(spark, texts).selectExpr("*", "doc_id % 3 > 0 as learn")
     rows = {r.doc_id: r for r in score_texts(docs, "learn").collect()}
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", lowered(t)) + ["\n"] for t in texts]
-    one, two = Counter(), Counter()
+    one, runs = Counter(), Counter()
     for k, own in enumerate(tokens):
         if k % 3:
             one.update(own)
-            two.update(zip(own, own[1:]))
+            runs.update(tuple(own[a:b]) for b in range(len(own) + 1) for a in range(max(0, b - 3), b))
     n, kinds = sum(one.values()), len(one)
     once, twice = (sum(c == k for c in one.values()) for k in (1, 2))
     discount = once / (once + 2 * twice)
     start = lambda w: (one[w] - discount if one[w] else discount * kinds) / n
-    step = lambda h, w: 0.2 * two[h, w] / one[h] + 0.8 * start(w) if one[h] else start(w)
-    assert math.isclose(sum(map(start, one)) + start("unseen"), 1)
+
+    def step(state, word):
+        """Follow failure arcs until a state has an arc for the word."""
+        if not state:
+            return start(word)
+        if not runs[state]:
+            return step(state[1:], word)
+        failure = FAILURES[len(state) - 1]
+        return (runs[*state, word] + failure * step(state[1:], word)) / (runs[state] + failure)
+
+    for state in [(), *(r for r in list(runs) if len(r) < 3 and r[-1] != "\n")]:
+        assert math.isclose(sum(step(state, w) for w in one) + step(state, "unseen"), 1)
     for k, own in enumerate(tokens):
         assert (rows[k].n_tokens, rows[k].n_known, rows[k].train_tokens) == (len(own), sum(one[w] > 0 for w in own), n)
         assert math.isclose(rows[k].base_score, sum(math.log10((one[w] + 1) / (n + kinds + 1)) for w in own))
-        wanted = math.log10(start(own[0])) + sum(math.log10(step(h, w)) for h, w in zip(own, own[1:]))
+        wanted = sum(math.log10(step(tuple(own[max(0, i - 2) : i]), w)) for i, w in enumerate(own))
         assert math.isclose(rows[k].score, wanted, rel_tol=1e-6)
 
 
@@ -159,7 +169,7 @@ def test_counts_of_many_word_pairs_are_exact():
     words = np.random.default_rng(15).integers(0, 1000, 400_000).astype(np.uint64)
     block = Block(np.zeros(1, np.int64), np.array([len(words)]), words)
     asked = [row for row in _questions(block, np.ones(1, bool), 1) if row[1] == 1]
-    counts = np.frombuffer(_answer(pa.Table.from_batches(_rows(asked))).column("counts")[0].as_py(), np.int64)
+    counts = _numbers(_answer(pa.Table.from_batches(_rows(asked))).column("counts")[0].as_py(), np.int64)
     wanted = np.unique(words[:-1] * np.uint64(1000) + words[1:], return_counts=True)[1]
     assert sorted(counts.tolist()) == sorted(wanted.tolist())
 
