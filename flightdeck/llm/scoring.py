@@ -23,7 +23,7 @@ from flightdeck.llm.words import Words, map_texts, mix, pieces, split_words
 from flightdeck.session import stored
 
 #: Pieces of text that form a block.
-BLOCK = 16
+BLOCK = 12
 
 #: Weight of the failure arc of a state of one word and of two, counted like words that followed.
 FAILURES = (1000.0, 10.0)
@@ -64,14 +64,18 @@ class Block:
         """The same whenever the block is computed again."""
         return int(mix(mix(self.key.view(np.uint64)).sum(keepdims=True) + np.uint64(len(self.key))).view(np.int64)[0])
 
+    def places(self, before: int) -> np.ndarray:
+        """The tokens with at least ``before`` others ahead of them in their text."""
+        depth = np.arange(len(self.tokens)) - np.repeat(np.cumsum(self.size) - self.size, self.size)
+        return np.flatnonzero(depth >= before)
+
     def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For runs of one, two and three tokens in one text: the place of the last token, and a hash."""
-        depth = np.arange(len(self.tokens)) - np.repeat(np.cumsum(self.size) - self.size, self.size)
         run = self.tokens
         for before in range(len(FAILURES) + 1):
             if before:
                 run = np.concatenate([run[:1], mix(mix(run[:-1]) + self.tokens[1:])])
-            place = np.flatnonzero(depth >= before)
+            place = self.places(before)
             yield place, run[place]
 
 
@@ -158,7 +162,8 @@ def traverse(block: Block, counts: list[np.ndarray], corpus: Corpus) -> np.ndarr
     So the words behind every state add up to one, and a word without an arc costs the failure
     arc and the way from there."""
     weight = corpus.start_arcs(counts[0])
-    for (place, _), failure, seen, followed in zip(list(block.runs())[1:], FAILURES, counts, counts[1:]):
+    for before, failure, seen, followed in zip((1, 2), FAILURES, counts, counts[1:]):
+        place = block.places(before)
         state, down = seen[place - 1], weight[place]
         arc = (followed[place] + failure * down) / (state + failure)
         weight[place] = np.where(state == 0, down, np.where(followed[place] > 0, arc, failure / (state + failure) * down))
@@ -227,7 +232,7 @@ def text_model(documents: DataFrame, learn: str) -> DataFrame:
 
     def score(rows: pa.Table) -> pa.Table:
         _, first = np.unique(np.stack([rows.column(c).to_numpy() for c in ("kind", "bucket")]), axis=1, return_index=True)
-        return _scores(rows.take(first), corpus)
+        return _scores(rows if len(first) == len(rows) else rows.take(first), corpus)
 
     scored = both.groupBy("block").applyInArrow(score, f"text_key bigint, {MODEL_TYPE}")
     return scored.dropDuplicates(["text_key"]).withColumn("train_tokens", F.lit(corpus.tokens).cast("long"))
