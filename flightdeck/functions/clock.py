@@ -41,6 +41,12 @@ def clock_text(c: Column | str, null_as_zero: bool = False) -> Column:
     return F.when(ok, F.concat(hours, F.lit(":"), minutes, F.lit(":00")))
 
 
+def minute_of_day(c: Column | str) -> Column:
+    """Minutes since midnight of an HHMM value (2400 as 0); null when the value is invalid."""
+    v = _whole(as_col(c)) % 2400
+    return F.when(hhmm_is_valid(c), F.floor(v / 100) * 60 + v % 100).cast("int")
+
+
 def dep_hour_from_hhmm(c: Column | str) -> Column:
     """Hour of an HHMM value (2400 as 0); null when the value is invalid."""
     v = _whole(as_col(c))

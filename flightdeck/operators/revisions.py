@@ -31,8 +31,8 @@ VALUE_COLUMNS = [
 STATE_COLUMNS = LEG_KEY + VALUE_COLUMNS + ["received_versions"]
 
 
-def leg_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows by leg key, with the values that a later delivery may revise."""
+def leg_rows(raw: DataFrame, *more: Column | str) -> DataFrame:
+    """Raw rows by leg key, with the values that a later delivery may revise, and ``more`` columns."""
     return raw.select(
         parse_flight_date("FL_DATE").alias("flight_date"),
         F.col("OP_UNIQUE_CARRIER").alias("carrier"),
@@ -47,6 +47,7 @@ def leg_rows(raw: DataFrame) -> DataFrame:
         F.col("CANCELLED").cast("int").alias("cancelled"),
         "source_file",
         "received_at",
+        *more,
     )
 
 
