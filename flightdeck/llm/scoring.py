@@ -23,7 +23,7 @@ from flightdeck.llm.words import Words, map_texts, mix, pieces, split_words
 from flightdeck.session import stored
 
 #: Pieces of text that form a block.
-BLOCK = 12
+BLOCK = 8
 
 #: Weight of the failure arc of a state of one word and of two, counted like words that followed.
 FAILURES = (1000.0, 10.0)
@@ -172,14 +172,17 @@ def traverse(block: Block, counts: list[np.ndarray], corpus: Corpus) -> np.ndarr
 
 def _scores(rows: pa.Table, corpus: Corpus) -> pa.Table:
     """Score the texts of one block with the counts that came back for it."""
-    parts = sorted(zip(*(rows.column(c).to_pylist() for c in ("kind", "bucket", "keys", "counts"))), key=lambda r: r[:2])
-    sizes, texts, number = (np.frombuffer(x, t) for x, t in zip(_unpacked(parts[0][2]), (np.int64, np.int64, np.uint8)))
-    words = np.frombuffer(parts[0][3], np.uint64)
+    rows = rows.sort_by([("kind", "ascending"), ("bucket", "ascending")])  # the block's own row comes first
+    kinds = rows.column("kind").to_numpy()
+    sizes, texts, number = (np.frombuffer(x, t) for x, t in zip(_unpacked(rows.column("keys")[0].as_py()), (np.int64, np.int64, np.uint8)))
+    words = np.frombuffer(rows.column("counts")[0].as_py(), np.uint64)
     block = Block(texts, sizes, words[_numbers(number, np.uint32)])
     found = []
     for kind, (place, hashes) in enumerate(block.runs()):
         own, order = np.unique(hashes, return_inverse=True)
-        total = np.concatenate([np.zeros(0, np.int64), *(_numbers(c, np.int64) for k, _, _, c in parts if k == kind)])
+        begin, end = np.searchsorted(kinds, [kind, kind + 1])
+        told = rows.column("counts").slice(begin, end - begin)
+        total = np.concatenate([np.zeros(0, np.int64), *(_numbers(c.as_py(), np.int64) for c in told)])
         if len(total) != len(own):
             raise ValueError("a block of texts changed between two reads: store the documents before they are scored")
         found.append(np.zeros(len(block.tokens)))
