@@ -29,7 +29,7 @@ BLOCK = 8
 FAILURES = (1000.0, 10.0)
 
 #: Bytes of text for each bucket of word runs, which a task counts in memory.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 
 #: Stands for the end of a text, which no word hashes to but by chance.
 END = np.uint64(0x656E64)
@@ -235,7 +235,9 @@ def text_model(documents: DataFrame, learn: str) -> DataFrame:
 
     def score(rows: pa.Table) -> pa.Table:
         _, first = np.unique(np.stack([rows.column(c).to_numpy() for c in ("kind", "bucket")]), axis=1, return_index=True)
-        return _scores(rows if len(first) == len(rows) else rows.take(first), corpus)
+        scores = _scores(rows if len(first) == len(rows) else rows.take(first), corpus)
+        pa.default_memory_pool().release_unused()  # a task goes through many blocks
+        return scores
 
     scored = both.groupBy("block").applyInArrow(score, f"text_key bigint, {MODEL_TYPE}")
     return scored.dropDuplicates(["text_key"]).withColumn("train_tokens", F.lit(corpus.tokens).cast("long"))
