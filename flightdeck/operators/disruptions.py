@@ -176,12 +176,13 @@ def delay_rate_restatements(raw: DataFrame) -> DataFrame:
     """Each month's late-arrival rate as it was known after each delivered file.
 
     A leg's newest version may change with every file that has it.  Only these changes are
-    summed by month and file, and a running total over the files gives what was known."""
+    summed by month and file, and a running total over the files gives what was known.  Rows
+    are dealt by leg once, and all that follows up to the sums happens there."""
     files = raw.groupBy("source_file").agg(F.min("received_at").alias("first"))
     load_order = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("first", "source_file"))  # over one row per file
     files = files.select(F.col("source_file").alias("file"), load_order.alias("load_order"))
     rows = leg_rows(raw).dropna(subset=LEG_KEY)
-    rows = rows.join(files, F.col("source_file").eqNullSafe(F.col("file"))).drop("file")
+    rows = rows.join(files, F.col("source_file").eqNullSafe(F.col("file"))).drop("file").repartition(*LEG_KEY)
     version = F.struct("received_at", "arr_delay", "arr_del15", "cancelled")
     by_file = rows.groupBy(*LEG_KEY, "load_order", "source_file").agg(F.max(version).alias("v"))
     upto = Window.partitionBy(*LEG_KEY).orderBy("load_order")

@@ -7,7 +7,7 @@ import pytest
 from flightdeck.operators import disruptions as D
 from flightdeck.plans import comparisons as C
 from flightdeck.plans import disruptions as P
-from flightdeck.sources import align_layouts
+from flightdeck.sources import align_layouts, read_raw_flights
 from tests.conftest import assert_same_rows
 
 JOBS = ["missed_connections", "recent_delay_features", "disruption_episodes", "delay_change_drivers", "delay_rate_restatements"]
@@ -67,3 +67,8 @@ def test_last_restatement_is_the_current_rate(spark, sf01):
         last[r.flight_month] = (r.n_flights, r.n_late, r.late_rate)
     cube = C.delay_cube(spark, sf01).where("flight_month IS NOT NULL AND carrier IS NULL AND origin IS NULL").collect()
     assert last == {r.flight_month: (r.n_flights, r.n_late, r.late_rate) for r in cube}
+
+
+def test_rows_are_dealt_by_leg_once(spark, sf001, capsys):
+    D.delay_rate_restatements(read_raw_flights(spark, sf001)).explain()
+    assert capsys.readouterr().out.count("hashpartitioning(flight_date") == 1
