@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions.clock import minute_of_day
 from flightdeck.operators.revisions import LEG_KEY, leg_rows
+from flightdeck.session import stored
 
 #: What tells two versions of a leg apart, the most important first; nulls sort lowest.
 VERSION = ["received_at", "arr_delay", "arr_del15", "cancelled", "dest", "crs_arr", "dep_delay"]
@@ -27,8 +28,11 @@ DAY = 24 * 60
 
 
 def newest_legs(raw: DataFrame) -> DataFrame:
-    """One row per leg with the columns ``VERSION``; rows without a complete leg key are left out."""
-    rows = leg_rows(raw, F.col("CRS_ARR_TIME").alias("crs_arr")).dropna(subset=LEG_KEY)
+    """One row per leg with the columns ``VERSION``; rows without a complete leg key are left out.
+
+    Few legs have several versions, so rows are dealt by leg first and sorted once, not also
+    in each task that reads them."""
+    rows = leg_rows(raw, F.col("CRS_ARR_TIME").alias("crs_arr")).dropna(subset=LEG_KEY).repartition(*LEG_KEY)
     return rows.groupBy(*LEG_KEY).agg(F.max(F.struct(*VERSION)).alias("v")).select(*LEG_KEY, "v.*")
 
 
@@ -36,10 +40,12 @@ def timed_legs(raw: DataFrame) -> DataFrame:
     """The newest legs with scheduled times ``departs`` and ``arrives`` in minutes since 1970.
 
     An arrival earlier in the day than the departure is on the next day.  Legs without a valid
-    departure time are left out; ``arrives`` is null without a valid arrival time."""
+    departure time are left out; ``arrives`` is null without a valid arrival time.  The legs are
+    written once to the shared folder, as each job reads them several times."""
     leaves, lands, day = minute_of_day("crs_dep_hhmm"), minute_of_day("crs_arr"), F.unix_date("flight_date") * DAY
     legs = newest_legs(raw).withColumn("departs", day + leaves)
-    return legs.withColumn("arrives", day + lands + F.when(lands < leaves, DAY).otherwise(0)).where("departs IS NOT NULL")
+    legs = legs.withColumn("arrives", day + lands + F.when(lands < leaves, DAY).otherwise(0)).where("departs IS NOT NULL")
+    return stored(legs, "legs")
 
 
 def missed_connections(raw: DataFrame) -> DataFrame:

@@ -46,6 +46,13 @@ def test_connections_over_midnight(spark):
     assert tuple(row) == ("ORD", "AA", 1, 1, 0, 100.0)
 
 
+@pytest.mark.parametrize("job", ["missed_connections", "recent_delay_features"])
+def test_flights_are_read_once(spark, sf001, job):
+    """What both sides of a connection, or all sums of delays, need comes from the stored legs."""
+    files = getattr(D, job)(read_raw_flights(spark, sf001)).inputFiles()
+    assert files and all("/legs-" in f for f in files)
+
+
 def test_recent_delays_end_two_hours_before(spark):
     seen, after, edge = ("ORD", "JFK", 900, 1100, 60.0, 60.0, 0), ("ORD", "JFK", 901, 1100, 60.0, 0.0, 0), ("ORD", "JFK", 700, 800, 0.0, 0.0, 0)
     rows = {r.crs_dep_hhmm: r for r in D.recent_delay_features(raw(spark, seen, after, edge, ("ORD", "LAX", 1200, 1500, 0.0, 0.0, 0))).collect()}
