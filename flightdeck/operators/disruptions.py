@@ -85,7 +85,8 @@ def recent_delay_features(raw: DataFrame) -> DataFrame:
 
     Take-offs and landings are totalled by airport and minute first.  A total is then seen by the
     days whose departures it can matter to, so that the sums over time run within one
-    airport's day."""
+    airport's day.  What a flight can see is the difference of two running totals, which cost
+    the same however many minutes lie between them."""
     legs = timed_legs(raw)
     begin, end = RECENT
 
@@ -103,8 +104,12 @@ def recent_delay_features(raw: DataFrame) -> DataFrame:
     every = asked
     for part in (events("dep", "origin", "departs", "dep_delay"), events("arr", "dest", "arrives", "arr_delay")):
         every = every.unionByName(part, allowMissingColumns=True)
-    window = Window.partitionBy("origin", "day").orderBy("minute").rangeBetween(1 - begin, -end)
-    sums = [F.coalesce(F.sum(f"{kind}_{c}").over(window), F.lit(0)).alias(f"{kind}_{c}") for kind in ("dep", "arr") for c in ("n", "late", "minutes")]
+    in_order = Window.partitionBy("origin", "day").orderBy("minute")
+
+    def total(column: str, until: int) -> Column:
+        return F.coalesce(F.sum(column).over(in_order.rangeBetween(Window.unboundedPreceding, -until)), F.lit(0))
+
+    sums = [(total(c, end) - total(c, begin)).alias(c) for c in (f"{kind}_{of}" for kind in ("dep", "arr") for of in ("n", "late", "minutes"))]
     known = every.select("origin", "minute", "asked", *sums).where("asked").withColumnRenamed("minute", "departs")
 
     def share(kind: str, of: str) -> Column:

@@ -59,6 +59,12 @@ def test_recent_delays_end_two_hours_before(spark):
     assert (rows[1200].n_departed, rows[1200].departed_mean_delay, rows[1200].n_arrived, rows[1200].arrived_mean_delay) == (1, 60.0, 0, None)
 
 
+def test_delays_are_running_totals(spark, sf001, capsys):
+    D.recent_delay_features(read_raw_flights(spark, sf001)).explain()
+    frames = capsys.readouterr().out.split("specifiedwindowframe(")[1:]
+    assert frames and all(f.startswith("RangeFrame, unboundedpreceding$()") for f in frames)
+
+
 def test_effects_add_up_to_the_change(spark, sf01):
     months = {}
     for r in P.delay_change_drivers(spark, sf01).collect():
