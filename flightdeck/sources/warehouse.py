@@ -25,7 +25,8 @@ def write_warehouse(tables: dict[str, DataFrame], path: str) -> dict[str, str]:
             # No shuffle: each task writes its own files per month, so a busy
             # month is spread over all tasks instead of landing on one.
             (
-                writer.sortWithinPartitions("year", "month")
+                writer.hint("rebalance", "year", "month")
+                .sortWithinPartitions("year", "month")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "static")
                 .partitionBy("year", "month")

@@ -2,6 +2,7 @@ import pytest
 
 from flightdeck.plans import warehouse as P
 from tests.conftest import assert_same_rows
+from flightdeck.sources.warehouse import write_warehouse
 
 CASES = [
     (P.align_monthly_layouts, P.ALIGN_MONTHLY_LAYOUTS_SQL),
@@ -51,3 +52,16 @@ def test_merge_is_idempotent_and_order_free(spark, odd_dir):
     a = sorted(current_legs(forward).collect())
     assert a == sorted(current_legs(backward).collect())
     assert a == sorted(current_legs(twice).collect())
+
+
+def test_a_month_is_written_by_few_tasks(spark, tmp_path):
+    rows = spark.range(80).selectExpr("id", "date'2025-01-31' + cast(id % 2 as int) as flight_date").repartition(8)
+    write_warehouse({"flight": rows}, str(tmp_path))
+    written = spark.read.parquet(f"{tmp_path}/flight")
+    assert len(written.inputFiles()) == 2
+    assert {r.month: r["count"] for r in written.groupBy("month").count().collect()} == {1: 40, 2: 40}
+
+
+def test_repeated_rows_are_grouped_after_they_are_dealt(spark, capsys):
+    repeated_row_audit({"flights": spark.range(3).selectExpr("id", "'a.csv' as source_file")}).explain()
+    assert "Aggregate" not in capsys.readouterr().out.split("Exchange")[-1]
