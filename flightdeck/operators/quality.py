@@ -76,10 +76,12 @@ def late_delivery_audit(raw: DataFrame) -> DataFrame:
 def repeated_row_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and delivering file: rows, distinct whole rows (nulls equal)
     and the surplus left by loading a file twice.  Whole rows are grouped on
-    every column first, so the per-file count reads one row per distinct row."""
+    every column first, so the per-file count reads one row per distinct row.
+    As most rows occur once, they are dealt out before they are grouped: a task
+    that reads a large piece of a file need not keep all its rows."""
     parts = []
     for name, df in tables.items():
-        distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        distinct_rows = df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
         per_file = distinct_rows.groupBy("source_file").agg(
             F.sum("copies").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
         )

@@ -1,5 +1,6 @@
 import pytest
 
+from flightdeck.operators.quality import repeated_row_audit
 from flightdeck.plans import warehouse as P
 from tests.conftest import assert_same_rows
 from flightdeck.sources.warehouse import write_warehouse
