@@ -22,8 +22,8 @@ def write_warehouse(tables: dict[str, DataFrame], path: str) -> dict[str, str]:
         writer = df
         if name == "flight":
             writer = df.withColumn("year", F.year("flight_date")).withColumn("month", F.month("flight_date"))
-            # No shuffle: each task writes its own files per month, so a busy
-            # month is spread over all tasks instead of landing on one.
+            # Each task gets about one shuffle block size of rows, from few months,
+            # so what it sorts stays small; a busy month is spread over several tasks.
             (
                 writer.hint("rebalance", "year", "month")
                 .sortWithinPartitions("year", "month")
