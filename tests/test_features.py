@@ -115,3 +115,10 @@ def test_ordered_encoding_matches_brute_force(spark, stretch):
         return tuple(map(str, t))
 
     assert sorted(((r.dest, r.carrier, r.arr_del15) for r in out), key=as_text) == sorted(rows, key=as_text)
+
+
+def test_ordered_encoding_brings_rows_and_rates_together_without_a_join(spark, capsys):
+    df = spark.createDataFrame([("A", "x", 1), ("B", "x", 0)], "dest string, carrier string, arr_del15 int")
+    C.ordered_target_encode(df, ["dest", "carrier"]).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Join" not in plan
