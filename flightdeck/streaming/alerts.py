@@ -43,7 +43,7 @@ def run_unmatched_airport_alerts(
     usage_path: str,
     alerts_path: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     us_codes = filter_us_airports(lookup).select(F.col("Code").alias("iata_code"))
     uses = flight_stream(spark, folders, max_files_per_trigger).select(

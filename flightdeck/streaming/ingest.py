@@ -20,7 +20,7 @@ def ingest_flights(
     folders: list[str],
     table_path: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Clean every delivered row not yet ingested and append it to the
     cleaned flight table at ``table_path``; runs until the files present at

@@ -1,11 +1,13 @@
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from flightdeck.functions import parse_flight_date
 from flightdeck.session import scratch_path
 from flightdeck.sources import read_table
 from flightdeck.streaming.daily import read_daily_carrier_delays, run_daily_carrier_delays
+from flightdeck.streaming.ingest import ingest_flights, read_ingested
 
 
 def test_every_row_is_counted_or_dropped_when_the_newest_files_come_first(spark, sf001):
@@ -44,3 +46,15 @@ def test_every_row_is_counted_or_dropped_when_the_newest_files_come_first(spark,
     got = read_daily_carrier_delays(spark, f"{root}/daily").collect()
     assert {(r.flight_date, r.carrier): [r.n_flights, r.n_cancelled, r.n_delayed, r.dropped_late] for r in got} == want
     assert len(got) == len(want)
+
+
+@pytest.mark.parametrize("run", [ingest_flights])
+def test_a_batch_takes_a_file_for_every_core(spark, sf001, run):
+    root = scratch_path(spark, "many-files")
+    rows = read_table(spark, sf001, "ontime_legacy")
+    rows.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{root}/landing")
+    run(spark, [f"{root}/landing"], f"{root}/table", f"{root}/checkpoint")
+    batches = spark.read.text(f"{root}/checkpoint/commits").select("_metadata.file_name").distinct()
+    assert batches.count() == 1
+    if run is ingest_flights:
+        assert read_ingested(spark, f"{root}/table").count() == rows.count()
