@@ -48,7 +48,7 @@ def test_every_row_is_counted_or_dropped_when_the_newest_files_come_first(spark,
     assert len(got) == len(want)
 
 
-@pytest.mark.parametrize("run", [ingest_flights])
+@pytest.mark.parametrize("run", [ingest_flights, run_daily_carrier_delays])
 def test_a_batch_takes_a_file_for_every_core(spark, sf001, run):
     root = scratch_path(spark, "many-files")
     rows = read_table(spark, sf001, "ontime_legacy")
