@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.llm.components import connected_components
@@ -66,8 +66,9 @@ def _profile(batch: pa.RecordBatch, words: int) -> list[pa.Array]:
 def _shared(documents: DataFrame, words: int) -> DataFrame:
     """``digest`` and ``shared``: how many n-grams of a class occur in others too.
 
-    N-grams go to buckets by hash, packed: 32 bits of the hash, and the place of their
-    document in the pack.  Two n-grams of equal bits only make the count too high."""
+    N-grams go to buckets by hash, packed: 32 bits of each hash, in the order of their
+    documents, and how many each document has there.  Two n-grams of equal bits only make
+    the count too high."""
     buckets = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,10 +82,10 @@ def _shared(documents: DataFrame, words: int) -> DataFrame:
 
     def count(rows: pa.Table) -> pa.Table:
         digests, keys, docs, base = [], [], [], 0
-        for own, key, doc in zip(*(rows.column(c).to_pylist() for c in ("digests", "keys", "docs"))):
+        for own, key, held in zip(*(rows.column(c).to_pylist() for c in ("digests", "keys", "held"))):
             digests.append(np.frombuffer(own, np.int64))
             keys.append(np.frombuffer(key, np.uint32))
-            docs.append(np.frombuffer(doc, np.uint16).astype(np.int64) + base)
+            docs.append(np.repeat(np.arange(len(digests[-1])) + base, np.frombuffer(held, f"u{len(held) // len(digests[-1])}")))
             base += len(digests[-1])
         digest, key, doc = map(np.concatenate, (digests, keys, docs))
         classes, number = np.unique(digest, return_inverse=True)
@@ -95,7 +96,7 @@ def _shared(documents: DataFrame, words: int) -> DataFrame:
         total = np.bincount(common, minlength=len(classes))
         return pa.table({"digest": classes[total > 0], "shared": total[total > 0]})
 
-    dealt = documents.select("text").mapInArrow(deal, "bucket int, digests binary, keys binary, docs binary")
+    dealt = documents.select("text").mapInArrow(deal, "bucket int, digests binary, keys binary, held binary")
     counts = dealt.groupBy("bucket").applyInArrow(count, "digest bigint, shared bigint")
     return counts.groupBy("digest").agg(F.sum("shared").alias("shared"))
 
@@ -111,9 +112,9 @@ def _dealt(pack: dict[int, np.ndarray], buckets: int) -> Iterator[pa.RecordBatch
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
     keys, doc = hashes[order].astype(np.uint32), doc[order]
     for k in np.flatnonzero(np.diff(cuts)):
-        own, place = np.unique(doc[cuts[k] : cuts[k + 1]], return_inverse=True)
-        row = [digests[own], keys[cuts[k] : cuts[k + 1]], place.astype(np.uint16)]
-        yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), *(pa.array([c.tobytes()], pa.binary()) for c in row)], ["bucket", "digests", "keys", "docs"])
+        own, held = np.unique(doc[cuts[k] : cuts[k + 1]], return_counts=True)
+        row = [digests[own], keys[cuts[k] : cuts[k + 1]], held.astype(np.min_scalar_type(held.max()))]
+        yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), *(pa.array([c.tobytes()], pa.binary()) for c in row)], ["bucket", "digests", "keys", "held"])
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -212,9 +213,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _suspect_sets(documents: DataFrame, suspects: DataFrame, words: int) -> DataFrame:
     """``id``, ``n_shingles``, ``shingles``, ``counts`` and ``bands`` of the suspects.
 
-    A bitmap of fixed size tells most other texts apart where they lie, so that texts are
-    not shuffled; the join takes out the rest."""
-    cell = F.pmod("digest", F.lit(FILTER_BITS)) + 1
+    A bitmap of fixed size tells most other texts and copies apart where they lie, so that
+    they are not shuffled; the join takes out the rest."""
+    cell = F.pmod(F.col("digest").bitwiseXOR(F.col("id")), F.lit(FILTER_BITS)) + 1
     bits = suspects.groupBy(F.bitmap_bucket_number(cell).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")).collect()
     filled = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
     for row in bits:
@@ -225,23 +226,29 @@ def _suspect_sets(documents: DataFrame, suspects: DataFrame, words: int) -> Data
         for batch in pieces(batches, "text"):
             sets = shingle_sets(split_words(batch.column("text")), words)
             digests = np.array([_digest(s) if len(s) else 0 for s in sets], np.int64)
-            place = digests % FILTER_BITS
+            place = (digests ^ batch.column("doc_id").fill_null(0).to_numpy()) % FILTER_BITS
             hit = [k for k in np.flatnonzero(known.value[place // 8] >> (place % 8).astype(np.uint8) & 1) if len(sets[k])]
             own = [pa.array([len(sets[k]) for k in hit], pa.int64()), *(pa.array([f(sets[k]).tobytes() for k in hit], pa.binary()) for f in (np.asarray, _keys, _group_counts, _bands))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(hit, pa.int64())), pa.array(digests[hit]), *own], ["id", "digest", "n_shingles", "shingles", "keys", "counts", "bands"])
 
     sets = documents.select("doc_id", "text").mapInArrow(keep, "id bigint, digest bigint, n_shingles bigint, shingles binary, keys binary, counts binary, bands binary")
-    return sets.join(suspects, ["id", "digest"]).drop("digest").dropDuplicates(["id"])
+    # Sets are large, so they travel once, by id; whatever follows joins them by id alone.
+    known_digests = suspects.groupBy("id").agg(F.collect_set("digest").alias("digests"))
+    sets = sets.repartition(_set_buckets(documents.sparkSession), "id").join(known_digests, "id")
+    return sets.where(F.array_contains("digests", F.col("digest"))).drop("digest", "digests").dropDuplicates(["id"])
+
+
+def _set_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _stored_by_id(sets: DataFrame) -> DataFrame:
-    """``sets``, written to the shared folder in buckets by id.  Joins by id then bring the
+    """``sets``, which are dealt by id, written to the shared folder in buckets by id.  Joins by id then bring the
     other side to the sets, which are much larger, and leave them where they lie."""
     spark = sets.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_path(spark, "ngram-sets")
     name = path.rsplit("/", 1)[-1].replace("-", "_")
-    sets.repartition(buckets, "id").write.bucketBy(buckets, "id").option("path", path).format("parquet").saveAsTable(name)
+    sets.write.bucketBy(_set_buckets(spark), "id").option("path", path).format("parquet").saveAsTable(name)
     return spark.table(name)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flightdeck.llm.decontaminate import decontaminate, mark_overlaps
 from flightdeck.llm.language import fit_languages, identify_language, suffix_automaton
 from flightdeck.llm.mixing import mix_sources, plan_mix, source_targets
-from flightdeck.llm.ngram_join import drop_similar, similar_documents
+from flightdeck.llm.ngram_join import _dealt, _suspect_sets, drop_similar, similar_documents
 from flightdeck.llm.quality import FactorisationMachine, fit_quality, score_quality
 from flightdeck.llm.scoring import FAILURES, Block, _answer, _numbers, _questions, _rows, score_texts
 from flightdeck.llm.stages import keep_known_languages
@@ -203,6 +203,25 @@ def test_similar_documents_match_all_pairs(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_ngram_sets_travel_once(spark, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        suspects = spark.createDataFrame([(1, 5)], "id long, digest long")
+        _suspect_sets(documents(spark, ["a b c"]).select("doc_id", "text"), suspects, 5).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert capsys.readouterr().out.count("hashpartitioning(id") == 2  # the sets, and the suspects
+
+
+def test_dealt_ngrams_take_little_more_than_their_hashes():
+    rng = np.random.default_rng(3)
+    pack = {k: np.unique(rng.integers(0, 1 << 63, 400).astype(np.uint64) << np.uint64(1)) for k in range(50)}
+    rows = [row for batch in _dealt(pack, 4) for row in batch.to_pylist()]
+    assert sum(len(row["keys"]) for row in rows) == 4 * sum(map(len, pack.values()))
+    assert sum(len(v) for row in rows for v in row.values() if isinstance(v, bytes)) < 4.2 * sum(map(len, pack.values()))
+
+
 def test_targets_by_weight_and_size(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), ("c", 10), (None, 500), ("d", 0)], "source string, source_size long")
     targets = {r.source: r.target for r in source_targets(sizes).collect()}
