@@ -31,6 +31,9 @@ FAILURES = (1000.0, 10.0)
 #: Bytes of text for each bucket of word runs, which a task counts in memory.
 BUCKET_BYTES = 8 << 20
 
+#: Tokens whose weights are computed together.
+STEP = 1 << 16
+
 #: Stands for the end of a text, which no word hashes to but by chance.
 END = np.uint64(0x656E64)
 
@@ -66,8 +69,10 @@ class Block:
 
     def places(self, before: int) -> np.ndarray:
         """The tokens with at least ``before`` others ahead of them in their text."""
-        depth = np.arange(len(self.tokens)) - np.repeat(np.cumsum(self.size) - self.size, self.size)
-        return np.flatnonzero(depth >= before)
+        starts, inner = np.cumsum(self.size) - self.size, np.ones(len(self.tokens), bool)
+        for k in range(before):
+            inner[starts[self.size > k] + k] = False
+        return np.flatnonzero(inner)
 
     def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For runs of one, two and three tokens in one text: the place of the last token, and a hash."""
@@ -80,12 +85,24 @@ class Block:
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers as all their first bytes, then all second ones and so on: those that hardly vary compress well."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    """Numbers as all their first bytes, then all second ones and so on: those that hardly vary compress well.
+    The first byte tells how many bytes the largest number needs; each number has no more."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + numbers.view(np.uint8).reshape(-1, numbers.itemsize)[:, :width].T.tobytes()
 
 
 def _numbers(planes: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    given = np.frombuffer(planes, np.uint8, offset=1).reshape(planes[0], -1)
+    whole = np.zeros((given.shape[1], np.dtype(kind).itemsize), np.uint8)
+    whole[:, : len(given)] = given.T
+    return whole.view(kind).ravel()
+
+
+def _sorted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the hashes, and where in it each distinct one begins."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    return order, np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, np.ndarray]]:
@@ -105,8 +122,9 @@ def _questions(block: Block, learn: np.ndarray, buckets: int) -> Iterator[tuple]
     the number of times that the texts to learn from have it."""
     own = np.repeat(learn, block.size)
     for kind, (place, hashes) in enumerate(block.runs()):
-        known, number = np.unique(hashes, return_inverse=True)
-        counts = np.bincount(number[own[place]], minlength=len(known)).astype(np.uint32)
+        order, begins = _sorted(hashes)
+        known = hashes[order[begins]]
+        counts = np.add.reduceat(own[place[order]], begins, dtype=np.uint32)
         bucket = ((known >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
         cuts = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
         for a, b in zip(cuts, [*cuts[1:], len(known)]):
@@ -152,43 +170,56 @@ class Corpus:
         return np.where(count > 0, count - discount, discount * self.distinct) / self.tokens
 
 
-def traverse(block: Block, counts: list[np.ndarray], corpus: Corpus) -> np.ndarray:
-    """Log10 weight of the way to each token, from left to right.
+def traverse(block: Block, counts: Iterator[np.ndarray], corpus: Corpus) -> tuple[np.ndarray, np.ndarray]:
+    """How often the corpus has each token, and the log10 weight of the way to it, from left to right.
 
     ``counts`` tells how often the corpus has the run of one, two and three tokens that ends at
-    each token.  The state carried to a token is the longest run before it that the corpus has.
+    each token; they are taken one after another, so that no more than two are in memory.  The state carried to a token is the longest run before it that the corpus has.
     A state seen n times with a failure arc of weight f leaves f / (n + f) to that arc; a word that
     followed c times has an arc of (c + f * p) / (n + f), where p is its weight one state down.
     So the words behind every state add up to one, and a word without an arc costs the failure
     arc and the way from there."""
-    weight = corpus.start_arcs(counts[0])
-    for before, failure, seen, followed in zip((1, 2), FAILURES, counts, counts[1:]):
-        place = block.places(before)
-        state, down = seen[place - 1], weight[place]
-        arc = (followed[place] + failure * down) / (state + failure)
-        weight[place] = np.where(state == 0, down, np.where(followed[place] > 0, arc, failure / (state + failure) * down))
-    return np.log10(weight)
+    single = seen = next(counts)
+    weight = corpus.start_arcs(seen)
+    for before, failure, followed in zip((1, 2), FAILURES, counts):
+        places = block.places(before)
+        for place in np.array_split(places, len(places) // STEP + 1):
+            state, down = seen[place - 1], weight[place]
+            arc = (followed[place] + failure * down) / (state + failure)
+            weight[place] = np.where(state == 0, down, np.where(followed[place] > 0, arc, failure / (state + failure) * down))
+        seen = followed
+    return single, np.log10(weight, out=weight)
+
+
+def _told(block: Block, answers: list[list[pa.Scalar]]) -> Iterator[np.ndarray]:
+    """For runs of one, two and three tokens: how often the corpus has the run that ends at each token."""
+    runs = block.runs()
+    for own in answers:
+        place, hashes = next(runs)
+        order, begins = _sorted(hashes)
+        del hashes  # the arrays are as long as the block
+        total = np.concatenate([np.zeros(0, np.int64), *(_numbers(c.as_buffer(), np.int64) for c in own)])
+        if len(total) != len(begins):
+            raise ValueError("a block of texts changed between two reads: store the documents before they are scored")
+        total = np.repeat(total, np.diff(begins, append=len(order)))
+        counts = np.zeros(len(block.tokens))
+        counts[place[order]] = total
+        del place, order, begins, total
+        yield counts
 
 
 def _scores(rows: pa.Table, corpus: Corpus) -> pa.Table:
     """Score the texts of one block with the counts that came back for it."""
-    rows = rows.sort_by([("kind", "ascending"), ("bucket", "ascending")])  # the block's own row comes first
-    kinds = rows.column("kind").to_numpy()
-    sizes, texts, number = (np.frombuffer(x, t) for x, t in zip(_unpacked(rows.column("keys")[0].as_py()), (np.int64, np.int64, np.uint8)))
-    words = np.frombuffer(rows.column("counts")[0].as_py(), np.uint64)
+    # In order of kind and bucket the block's own row comes first.  Of rows that came twice, one is read.
+    (kinds, _), first = np.unique(np.stack([rows.column(c).to_numpy() for c in ("kind", "bucket")]), axis=1, return_index=True)
+    keys, counts = rows.column("keys"), rows.column("counts")
+    sizes, texts, number = (np.frombuffer(x, t) for x, t in zip(_unpacked(keys[int(first[0])].as_py()), (np.int64, np.int64, np.uint8)))
+    words = np.frombuffer(counts[int(first[0])].as_buffer(), np.uint64)
     block = Block(texts, sizes, words[_numbers(number, np.uint32)])
-    found = []
-    for kind, (place, hashes) in enumerate(block.runs()):
-        own, order = np.unique(hashes, return_inverse=True)
-        begin, end = np.searchsorted(kinds, [kind, kind + 1])
-        told = rows.column("counts").slice(begin, end - begin)
-        total = np.concatenate([np.zeros(0, np.int64), *(_numbers(c.as_py(), np.int64) for c in told)])
-        if len(total) != len(own):
-            raise ValueError("a block of texts changed between two reads: store the documents before they are scored")
-        found.append(np.zeros(len(block.tokens)))
-        found[-1][place] = total[order]
+    answers = [[counts[int(k)] for k in first[kinds == kind]] for kind in range(len(FAILURES) + 1)]
+    single, weight = traverse(block, _told(block, answers), corpus)
     starts = np.cumsum(sizes) - sizes
-    sums = [np.add.reduceat(x, starts) for x in ((found[0] > 0).astype(np.int64), corpus.baseline(found[0]), traverse(block, found, corpus))]
+    sums = [np.add.reduceat(x, starts) for x in ((single > 0).astype(np.int64), corpus.baseline(single), weight)]
     return pa.table([texts, sizes, *sums], ["text_key", "n_tokens", "n_known", "base_score", "score"])
 
 
@@ -234,8 +265,7 @@ def text_model(documents: DataFrame, learn: str) -> DataFrame:
     both = rows.mapInArrow(send, _QUESTION).unionByName(told)
 
     def score(rows: pa.Table) -> pa.Table:
-        _, first = np.unique(np.stack([rows.column(c).to_numpy() for c in ("kind", "bucket")]), axis=1, return_index=True)
-        scores = _scores(rows if len(first) == len(rows) else rows.take(first), corpus)
+        scores = _scores(rows, corpus)
         pa.default_memory_pool().release_unused()  # a task goes through many blocks
         return scores
 

@@ -5,6 +5,7 @@ All texts are made up for the tests."""
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -17,7 +18,7 @@ from flightdeck.llm.language import fit_languages, identify_language, suffix_aut
 from flightdeck.llm.mixing import mix_sources, plan_mix, source_targets
 from flightdeck.llm.ngram_join import _dealt, _suspect_sets, drop_similar, similar_documents
 from flightdeck.llm.quality import FactorisationMachine, fit_quality, score_quality
-from flightdeck.llm.scoring import FAILURES, Block, _answer, _numbers, _questions, _rows, score_texts
+from flightdeck.llm.scoring import FAILURES, Block, Corpus, _answer, _numbers, _packed_block, _questions, _rows, _scores, score_texts
 from flightdeck.llm.stages import keep_known_languages
 from flightdeck.llm.words import ALPHANUMERIC, split_words
 
@@ -165,6 +166,21 @@ def test_scores_match_a_plain_model(spark):
         assert math.isclose(rows[k].score, wanted, rel_tol=1e-6)
 
 
+def test_scoring_a_block_takes_little_memory():
+    words = np.random.default_rng(16).integers(0, 1000, 400_000).astype(np.uint64)
+    block = Block(np.zeros(1, np.int64), np.array([len(words)]), words)
+    asked = pa.Table.from_batches(_rows(_questions(block, np.ones(1, bool), 1)))
+    told = pa.concat_tables(_answer(asked.slice(k, 1)).select(["block", "kind", "bucket", "counts"]) for k in range(3))
+    own = pa.Table.from_batches(_rows([_packed_block(block)]))
+    rows = pa.concat_tables([told.add_column(3, "keys", pa.nulls(3, pa.binary())), own])
+    tracemalloc.start()
+    scores = _scores(rows, Corpus(len(words), 1000, 0, 0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores.column("n_known").to_pylist() == [len(words)]
+    assert peak < 15 * words.nbytes
+
+
 def test_counts_of_many_word_pairs_are_exact():
     words = np.random.default_rng(15).integers(0, 1000, 400_000).astype(np.uint64)
     block = Block(np.zeros(1, np.int64), np.array([len(words)]), words)
